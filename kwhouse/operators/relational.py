@@ -19,10 +19,6 @@ from kwhouse.schemas import ARRIVAL
 OrderSpec = Sequence[Column | str]
 
 
-def _cols(names: Iterable[str]) -> list[Column]:
-    return [F.col(n) for n in names]
-
-
 # ---------------------------------------------------------------- projections and filters
 
 
@@ -137,11 +133,17 @@ def group_size(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str], out: str = "copies") -> DataFrame:
-    """Rows whose key is shared with another row, with the group size in ``out``."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out)).where(F.col(out) > 1)
-    return df.join(counts, [df[k].eqNullSafe(counts[k]) for k in keys], "inner").drop(
-        *[counts[k] for k in keys]
+    """Rows whose key is shared with another row, with the group size in ``out``.
+
+    Keys compare null-safely, so null parts of a key count as equal.
+    """
+    counts = (
+        df.groupBy(*[F.col(k).alias(f"_dup_{k}") for k in keys])
+        .agg(F.count(F.lit(1)).alias(out))
+        .where(F.col(out) > 1)
     )
+    cond = [F.col(k).eqNullSafe(F.col(f"_dup_{k}")) for k in keys]
+    return df.join(counts, cond, "inner").drop(*[f"_dup_{k}" for k in keys])
 
 
 def max_value(
