@@ -139,6 +139,7 @@ def upsert(
     id_col: str | None = "id",
     guard: str | None = None,
     validate: bool = True,
+    id_order: Sequence[str] = (),
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys``.
 
@@ -147,16 +148,17 @@ def upsert(
     their row; nothing is deleted. With ``guard``, a matched row is replaced only when the
     batch's ``guard`` value is not older (null ranks below any value). ``validate`` rejects a
     batch with a null or repeated key. Columns the batch lacks keep their target value on
-    matched rows and are null on inserted ones.
+    matched rows and are null on inserted ones. New ids follow ``id_order`` then the keys.
     """
     keys = list(keys)
+    order = list(id_order) + [k for k in keys if k not in id_order]
     if validate:
         check_unique_keys(batch, keys)
     if target is None:
         cols = ([id_col] if id_col else []) + [c for c in batch.columns]
         if id_col:
-            ids = assign_ids(batch, keys, None, id_col)
-            return batch.join(ids, keys, "inner").select(*cols)
+            ids = rank_keys(batch.select(*order), order, 0, id_col)
+            return batch.join(ids.drop(*[c for c in order if c not in keys]), keys, "inner").select(*cols)
         return batch.select(*cols)
 
     excluded = set(exclude_update) | ({id_col} if id_col else set())
@@ -189,9 +191,9 @@ def upsert(
     merged = j.select(*[value(c) for c in out_cols if c != id_col], (F.col(f"_t_{id_col}") if id_col else F.lit(None)).alias("_old_id"))
     if not id_col:
         return merged.drop("_old_id").select(*out_cols)
-    new_keys = merged.where(F.col("_old_id").isNull()).select(*keys)
+    new_keys = merged.where(F.col("_old_id").isNull()).select(*order)
     base = target.agg(F.max(id_col)).first()[0] or 0
-    new_ids = rank_keys(new_keys, keys, int(base), "_new_id")
+    new_ids = rank_keys(new_keys, order, int(base), "_new_id").drop(*[c for c in order if c not in keys])
     final = merged.join(new_ids, keys, "left").withColumn(id_col, F.coalesce(F.col("_old_id"), F.col("_new_id")))
     return final.select(*out_cols)
 

@@ -80,11 +80,18 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
         return folder
 
-    def commit(self, tables: Mapping[str, DataFrame]) -> int:
-        """Write every frame as a new version and publish them together in one commit."""
+    def read_staged(self, folder: str) -> DataFrame:
+        """A staged, not yet published version."""
+        return self.spark.read.parquet(f"{self.root}/{folder}")
+
+    def commit(self, tables: Mapping[str, DataFrame | str]) -> int:
+        """Publish new versions of several tables together.
+
+        Values are frames (written now) or folders returned by ``stage``.
+        """
         base = self.version()
         current = self.snapshot()
-        staged = {name: self.stage(name, df) for name, df in tables.items()}
+        staged = {name: v if isinstance(v, str) else self.stage(name, v) for name, v in tables.items()}
         current.update(staged)
         body = json.dumps({"tables": current, "parent": base}, sort_keys=True)
         fs = self._fs()
