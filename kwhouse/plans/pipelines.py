@@ -130,34 +130,37 @@ def load_inventory(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
 # ---------------------------------------------------------------- incremental loads
 
 
+def upsert_authorizations(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: Warehouse) -> DataFrame:
+    """Build authorization rows from ``feed_rows`` (latest version per key) and upsert them.
+
+    A stored row is never replaced by an older version; on equal stamps the batch wins.
+    """
+    rows = B.build_authorizations(
+        feed_rows, f.read("source_systems"), key_map(wh.read("ev_charger"), spark),
+        key_map(wh.read("ev_charger_socket"), spark), key_map(wh.read("users"), spark),
+    )
+    return _publish(wh, "authorizations_history", rows, id_order=ID_ORDER, guard="last_update_date")
+
+
 def load_authorizations(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
     """Incremental upsert of ``authorizations_history`` from the per-tenant resume point."""
     f = Feeds(spark, feeds_base)
     wh = Warehouse(spark, warehouse_root)
     systems = f.read("source_systems")
-    stored = wh.read("authorizations_history")
-    resume = resume_points(stored, "last_update_date", systems)
-    batch_feed = records_after(f.read("authorizations"), systems, resume)
-    rows = B.build_authorizations(
-        batch_feed, systems, key_map(wh.read("ev_charger"), spark),
-        key_map(wh.read("ev_charger_socket"), spark), key_map(wh.read("users"), spark),
-    )
-    return _publish(wh, "authorizations_history", rows, id_order=ID_ORDER, guard="last_update_date")
+    resume = resume_points(wh.read("authorizations_history"), "last_update_date", systems)
+    return upsert_authorizations(spark, records_after(f.read("authorizations"), systems, resume), f, wh)
 
 
-def load_sessions(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
-    """Incremental load of ``ev_charger_session`` and ``ev_charger_session_daily``.
+def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: Warehouse) -> DataFrame:
+    """Upsert sessions from ``feed_rows`` and then their day rows, published in one commit.
 
-    Both new versions are staged, the day rows reading the staged session ids, and then
-    published in one commit, so the resume point advances only when both writes succeed.
+    The session table is staged first and the day rows read the staged session ids; both
+    versions are then published together, so a failure leaves the warehouse unchanged and
+    the resume point (read from the published session table) advances only with both.
     """
-    f = Feeds(spark, feeds_base)
-    wh = Warehouse(spark, warehouse_root)
     systems = f.read("source_systems")
     stored = wh.read("ev_charger_session")
-    resume = resume_points(stored, "last_update_date", systems)
-    batch_feed = records_after(f.read("charging_sessions"), systems, resume)
-    versions = B.session_versions(batch_feed, systems)
+    versions = B.session_versions(feed_rows, systems)
     sessions = B.build_sessions(
         versions, f.read("status_codes"), key_map(wh.read("ev_charger_socket"), spark),
         key_map(wh.read("authorizations_history"), spark),
@@ -165,7 +168,21 @@ def load_sessions(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
     merged = upsert(stored, sessions, UPSERT_KEYS["ev_charger_session"], id_order=ID_ORDER, guard="last_update_date")
     session_folder = wh.stage("ev_charger_session", merged)
     written = wh.read_staged(session_folder)
-
+    if stored is not None:
+        # day rows follow the version that won the upsert only
+        won = sessions.select(
+            F.col("source_id").alias("_wid"), F.col("source_system_id").alias("_wtid"),
+            F.col("last_update_date").alias("_wstamp"),
+        )
+        kept = written.join(
+            won,
+            (F.col("source_id") == F.col("_wid")) & (F.col("source_system_id") == F.col("_wtid"))
+            & F.col("last_update_date").eqNullSafe(F.col("_wstamp")),
+            "left_semi",
+        ).select(F.col("source_id").alias("_kid"), F.col("source_system_id").alias("_ktid"))
+        versions = versions.join(
+            kept, (F.col("id") == F.col("_kid")) & (F.col("source_system_id") == F.col("_ktid")), "left_semi"
+        )
     readings = f.read("session_readings").join(
         versions.select(F.col("id").alias("_sid"), F.col("source_system").alias("_st")),
         (F.col("id") == F.col("_sid")) & (F.col("source_system") == F.col("_st")),
@@ -180,6 +197,15 @@ def load_sessions(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
     return wh.read("ev_charger_session")
 
 
+def load_sessions(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
+    """Incremental load of ``ev_charger_session`` and ``ev_charger_session_daily``."""
+    f = Feeds(spark, feeds_base)
+    wh = Warehouse(spark, warehouse_root)
+    systems = f.read("source_systems")
+    resume = resume_points(wh.read("ev_charger_session"), "last_update_date", systems)
+    return upsert_sessions(spark, records_after(f.read("charging_sessions"), systems, resume), f, wh)
+
+
 def load_downtime(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
     """Incremental load of ``socket_downtime``; the resume point comes from stored outage starts."""
     f = Feeds(spark, feeds_base)
