@@ -1,0 +1,27 @@
+-- Session rows stored after replaying the session feed as daily incremental runs with a four-day lookback.
+WITH f AS (
+  SELECT *, try_cast(lastUpdatedAt AS TIMESTAMPTZ) AS u, CAST(timezone('UTC', fetched_at) AS DATE) AS d
+  FROM charging_sessions
+),
+r AS (SELECT f.*, date_diff('day', (SELECT min(d) FROM f), f.d) + 1 AS run FROM f),
+per_day AS (
+  SELECT source_system, run, max(CASE WHEN u > TIMESTAMPTZ '2022-01-01 00:00:00+00' THEN u END) AS day_max
+  FROM r GROUP BY 1, 2
+),
+runs AS (
+  SELECT source_system, run,
+         coalesce(max(day_max) OVER (PARTITION BY source_system ORDER BY run
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 4 DAY,
+                  TIMESTAMPTZ '2022-01-01 00:00:00+00') AS resume_at
+  FROM per_day
+),
+loaded AS (
+  SELECT r.* FROM r JOIN runs ON runs.source_system = r.source_system AND runs.run = r.run
+  WHERE r.u > runs.resume_at
+),
+latest AS (
+  SELECT * FROM loaded
+  QUALIFY row_number() OVER (PARTITION BY id, source_system ORDER BY u DESC, fetched_at DESC, page_no DESC, page_pos DESC) = 1
+)
+SELECT l.id AS source_id, t.id AS source_system_id, l.status, timezone('UTC', l.u) AS last_update_date
+FROM latest l JOIN source_systems t ON t.source_name = l.source_system
