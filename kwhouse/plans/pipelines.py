@@ -280,3 +280,40 @@ def sessions_after_load(spark: SparkSession, base: str) -> DataFrame:
 def downtime_after_load(spark: SparkSession, base: str) -> DataFrame:
     """``socket_downtime`` after one incremental run on a warehouse holding the inventory."""
     return _fresh_load(spark, base, ("partners", "inventory", "downtime"))
+
+
+def export_tables(spark: SparkSession, warehouse_root: str, destination: str, mode: str = "parquet") -> DataFrame:
+    """Persist every stored warehouse table under its upsert key; returns one row per table.
+
+    ``mode`` is passed to ``write_table``: ``parquet`` writes ``{destination}/{table}``.
+    The summary counts the rows written, read back from the destination.
+    """
+    from kwhouse.sources.warehouse import write_table
+
+    wh = Warehouse(spark, warehouse_root)
+    summary = []
+    for table, keys in UPSERT_KEYS.items():
+        df = wh.read(table)
+        if df is None:
+            continue
+        target = f"{destination.rstrip('/')}/{table}" if mode == "parquet" else destination
+        write_table(df, table, target, mode=mode)
+        written = spark.read.parquet(target) if mode == "parquet" else wh.read(table)
+        summary.append(
+            written.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(table).alias("table"), F.lit(",".join(keys)).alias("upsert_key"), "rows"
+            )
+        )
+    out = summary[0]
+    for part in summary[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def exported_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Load all six pipelines into a fresh warehouse and export the eleven tables as Parquet."""
+    from kwhouse.runtime import scratch_path
+
+    root = fresh_warehouse(spark)
+    load_all(spark, base, root)
+    return export_tables(spark, root, scratch_path(spark, "export"), "parquet")

@@ -114,8 +114,9 @@ def write_table(
     """Persist one warehouse table under its upsert key.
 
     ``mode="warehouse"``: a commit in the ``Warehouse`` at ``destination``.
-    ``mode="parquet"``: a plain Parquet folder at ``destination``.
-    ``mode="catalog"``: a catalog table named ``destination`` (``saveAsTable``).
+    ``mode="parquet"``: a new plain Parquet folder at ``destination``, sorted by key within files.
+    ``mode="catalog"``: a catalog table named ``destination``, bucketed and sorted by the key so
+    later joins and merges on the key need no shuffle of this side.
     ``mode="jdbc"``: rows go to staging table ``{table}_staging`` at JDBC url ``destination``;
     one ``INSERT ... ON CONFLICT`` statement on the key then merges them inside the database.
     """
@@ -123,9 +124,11 @@ def write_table(
     if mode == "warehouse":
         Warehouse(df.sparkSession, destination).commit({table: df})
     elif mode == "parquet":
-        df.write.mode("overwrite").parquet(destination)
+        # rows clustered by key: file statistics then let key lookups skip files
+        df.sortWithinPartitions(*key).write.mode("errorifexists").parquet(destination)
     elif mode == "catalog":
-        df.write.mode("overwrite").saveAsTable(destination)
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df.write.mode("overwrite").bucketBy(buckets, *key).sortBy(*key).saveAsTable(destination)
     elif mode == "jdbc":
         props = dict(jdbc_properties or {})
         staging = f"{table}_staging"
