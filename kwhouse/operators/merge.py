@@ -152,6 +152,10 @@ def upsert(
     """
     keys = list(keys)
     order = list(id_order) + [k for k in keys if k not in id_order]
+    if validate or id_col:
+        # the batch feeds the key check, the id ranking and the merge: compute it once
+        checkpoint_root(batch.sparkSession)
+        batch = batch.checkpoint(eager=True)
     if validate:
         check_unique_keys(batch, keys)
     if target is None:

@@ -416,6 +416,13 @@ def build_sessions(
     )
 
 
+# Columns of ``session_versions`` that the day rows and their energy need.
+DAY_COLUMNS = (
+    "id", "source_system", "source_system_id", "start_wall", "stop_wall", "stop_instant", "status",
+    "authorizationId", "energy", "totalAmount", "last_update_date",
+)
+
+
 def session_day_rows(versions: DataFrame, max_days: int | None = None) -> DataFrame:
     """Day rows of ``session_versions``: one per session and calendar date, with clipped minutes."""
     base = versions.select(

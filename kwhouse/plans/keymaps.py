@@ -60,6 +60,12 @@ def stamped_keys(raw: DataFrame, systems: DataFrame, since: str = INITIAL_LOAD)
     return tag_source_system(keys, systems).select(F.col("id").alias("source_id"), "source_system_id")
 
 
+def loaded_session_ids(versions: DataFrame) -> DataFrame:
+    """Session ids of a fresh load: ranks over the latest versions stamped after the first-load date."""
+    loaded = versions.where(F.col("last_update_date") > F.lit(INITIAL_LOAD).cast("timestamp"))
+    return ranked(loaded.select(F.col("id").alias("source_id"), "source_system_id"))
+
+
 class KeyMaps:
     """Key maps of one feed folder, each computed once per instance."""
 
@@ -111,6 +117,4 @@ class KeyMaps:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        versions = B.session_versions(self.feeds.read("charging_sessions"), self.systems)
-        loaded = versions.where(F.col("last_update_date") > F.lit(INITIAL_LOAD).cast("timestamp"))
-        return ranked(loaded.select(F.col("id").alias("source_id"), "source_system_id"))
+        return loaded_session_ids(B.session_versions(self.feeds.read("charging_sessions"), self.systems))
