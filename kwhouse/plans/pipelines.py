@@ -58,12 +58,13 @@ def resume_points(
 def records_after(feed: DataFrame, systems: DataFrame, resume: DataFrame, stamp: str = "lastUpdatedAt") -> DataFrame:
     """Feed records whose ``stamp`` instant is later than their tenant's resume point.
 
-    The resume table has one row per tenant, so it is broadcast by the planner.
+    The bounds hold one row per tenant (a grouping by tenant), so they are broadcast: a
+    shuffle keyed by tenant would put a large tenant's whole feed into one task.
     """
     bounds = systems.select(F.col("source_name").alias("_tenant"), F.col("id").alias("_tid")).join(
         resume.withColumnRenamed("source_system_id", "_tid"), "_tid"
     )
-    joined = feed.join(bounds, feed["source_system"] == bounds["_tenant"], "inner")
+    joined = feed.join(F.broadcast(bounds), feed["source_system"] == bounds["_tenant"], "inner")
     return joined.where(parse_instant(stamp) > F.col("resume_at")).drop("_tenant", "_tid", "resume_at")
 
 
