@@ -40,11 +40,12 @@ def tag_source_system(
 ) -> DataFrame:
     """Stamp each row with its tenant's warehouse id; an unknown tenant name fails the job.
 
-    The tenant table is tiny and joined by name; the check is an expression, so it runs inside
-    the same stage and needs no extra pass over the data.
+    The tenant registry is a fixed table (one row per tenant, the same at every data size), so
+    it is broadcast: a shuffle on the tenant name would send a large tenant to one task. The
+    check is an expression, so it runs inside the same stage with no extra pass over the data.
     """
     lookup = systems.select(F.col("source_name").alias("_tenant_name"), F.col("id").alias("_tenant_id"))
-    joined = df.join(lookup, F.col(name_col) == F.col("_tenant_name"), "left")
+    joined = df.join(F.broadcast(lookup), F.col(name_col) == F.col("_tenant_name"), "left")
     checked = F.when(
         F.col("_tenant_id").isNull(),
         F.raise_error(F.concat(F.lit("unknown source system: "), F.coalesce(F.col(name_col), F.lit("NULL")))),
@@ -213,8 +214,9 @@ def map_status(
         .groupBy(F.lower(F.col("source_status")).alias("_status_key"), F.col("source_entity").alias("_status_tenant"))
         .agg(F.max("id").alias("_status_id"))
     )
+    # the dictionaries are a fixed table, at most one row per status text and tenant
     joined = df.join(
-        lookup,
+        F.broadcast(lookup),
         (F.lower(F.col(column)) == F.col("_status_key")) & (F.col(tenant) == F.col("_status_tenant")),
         "left",
     )
