@@ -18,6 +18,7 @@ from kwhouse.functions import parse_instant
 from kwhouse.operators.merge import split_loadable, upsert
 from kwhouse.operators.relational import duplicate_rows
 from kwhouse.plans import builders as B
+from kwhouse.runtime import checkpoint_root
 from kwhouse.schemas import UPSERT_KEYS
 from kwhouse.sources.feeds import Feeds
 from kwhouse.sources.warehouse import Warehouse
@@ -106,19 +107,23 @@ def load_inventory(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
     """
     f = Feeds(spark, feeds_base)
     wh = Warehouse(spark, warehouse_root)
+    checkpoint_root(spark)
     systems, codes = f.read("source_systems"), f.read("status_codes")
     locations = _publish(wh, "locations", B.build_locations(f.read("locations"), systems), id_order=ID_ORDER)
 
+    # each batch feeds the loadable rows, the rejects and the key report: build it once
     chargers = B.build_chargers(
         f.read("charge_points"), f.read("evses"), f.read("locations"), systems, codes,
         key_map(locations, spark), key_map(wh.read("partners"), spark),
-    )
+    ).checkpoint(eager=True)
     good, bad = split_loadable(chargers, UPSERT_KEYS["ev_charger"], ("source_system_id",))
     merged = upsert(wh.read("ev_charger"), good, UPSERT_KEYS["ev_charger"], id_order=ID_ORDER)
     wh.commit({"ev_charger": merged, "ev_charger_rejected": bad})
     stored_chargers = wh.read("ev_charger")
 
-    sockets = B.build_sockets(f.read("evses"), f.read("charge_points"), systems, codes, key_map(stored_chargers, spark))
+    sockets = B.build_sockets(
+        f.read("evses"), f.read("charge_points"), systems, codes, key_map(stored_chargers, spark)
+    ).checkpoint(eager=True)
     good, bad = split_loadable(sockets, UPSERT_KEYS["ev_charger_socket"], ("source_system_id",))
     dups = duplicate_rows(sockets, ["socket_id", "source_system_id"], "copies").select(
         "source_id", "source_system_id", "socket_id", "copies"
