@@ -127,7 +127,21 @@ def test_stream_sessions_in_several_batches(spark, base):
     assert snapshot(final, ["id"]) == snapshot(tables.sessions_table(spark, base))
     days = Warehouse(spark, root).read("ev_charger_session_daily")
     expected = tables.session_days_table(spark, base)
-    assert days.count() >= expected.count()
+    cols = [c for c in expected.columns if c != "session_serial_id"]
+    stored = days.select(*cols)
+    # every day row of the final versions is stored; the only extra rows are days that an
+    # earlier version of a session covered and a later one no longer does (never deleted)
+    assert expected.select(*cols).exceptAll(stored).count() == 0
+    extra = stored.exceptAll(expected.select(*cols)).select("sub_session_id", "source_system_id")
+    current = expected.select("sub_session_id", "source_system_id")
+    assert extra.join(current, ["sub_session_id", "source_system_id"]).count() == 0
+
+
+def test_loaded_day_rows_equal_the_build(spark, base, loaded):
+    days = Warehouse(spark, loaded).read("ev_charger_session_daily")
+    expected = tables.session_days_table(spark, base)
+    cols = [c for c in expected.columns if c != "session_serial_id"]
+    assert snapshot(days.select(*cols)) == snapshot(expected.select(*cols).where(F.col("last_update_date") > "2022-01-01"))
 
 
 def test_unknown_tenant_fails_before_publishing(spark, base):
