@@ -11,7 +11,7 @@ per_day AS (
 runs AS (
   SELECT source_system, run,
          coalesce(max(day_max) OVER (PARTITION BY source_system ORDER BY run
-                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 4 DAY,
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 96 HOUR,
                   TIMESTAMPTZ '2022-01-01 00:00:00+00') AS resume_at
   FROM per_day
 ),
