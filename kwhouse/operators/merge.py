@@ -140,6 +140,8 @@ def upsert(
     guard: str | None = None,
     validate: bool = True,
     id_order: Sequence[str] = (),
+    id_base: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys``.
 
@@ -148,11 +150,14 @@ def upsert(
     their row; nothing is deleted. With ``guard``, a matched row is replaced only when the
     batch's ``guard`` value is not older (null ranks below any value). ``validate`` rejects a
     batch with a null or repeated key. Columns the batch lacks keep their target value on
-    matched rows and are null on inserted ones. New ids follow ``id_order`` then the keys.
+    matched rows and are null on inserted ones. New ids follow ``id_order`` then the keys,
+    starting after ``id_base`` when given (the whole table's maximum when ``target`` is only
+    part of it), else after the target's maximum. ``materialize=False`` skips the batch
+    checkpoint when the caller already materialized it.
     """
     keys = list(keys)
     order = list(id_order) + [k for k in keys if k not in id_order]
-    if validate or id_col:
+    if materialize and (validate or id_col):
         # the batch feeds the key check, the id ranking and the merge: compute it once
         checkpoint_root(batch.sparkSession)
         batch = batch.checkpoint(eager=True)
@@ -161,7 +166,7 @@ def upsert(
     if target is None:
         cols = ([id_col] if id_col else []) + [c for c in batch.columns]
         if id_col:
-            ids = rank_keys(batch.select(*order), order, 0, id_col)
+            ids = rank_keys(batch.select(*order), order, int(id_base or 0), id_col)
             return batch.join(ids.drop(*[c for c in order if c not in keys]), keys, "inner").select(*cols)
         return batch.select(*cols)
 
@@ -196,7 +201,7 @@ def upsert(
     if not id_col:
         return merged.drop("_old_id").select(*out_cols)
     new_keys = merged.where(F.col("_old_id").isNull()).select(*order)
-    base = target.agg(F.max(id_col)).first()[0] or 0
+    base = id_base if id_base is not None else (target.agg(F.max(id_col)).first()[0] or 0)
     new_ids = rank_keys(new_keys, order, int(base), "_new_id").drop(*[c for c in order if c not in keys])
     final = merged.join(new_ids, keys, "left").withColumn(id_col, F.coalesce(F.col("_old_id"), F.col("_new_id")))
     return final.select(*out_cols)

@@ -11,7 +11,7 @@ authorizations; inventory and authorizations before sessions; inventory before d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwhouse.functions import parse_instant
@@ -135,6 +135,45 @@ def load_inventory(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
 
 # ---------------------------------------------------------------- incremental loads
 
+# Fact tables are stored in key bands: the tenant and a run of 2**20 consecutive vendor (or
+# warehouse) ids. Ids grow with time, so an incremental batch touches the newest bands (and
+# the bands of the few late corrections) and only those are read and rewritten.
+BAND_BITS = 20
+BANDS = {
+    "ev_charger_session": ("source_system_id", "source_id"),
+    "authorizations_history": ("source_system_id", "source_id"),
+    "socket_downtime": ("source_system_id", "source_id"),
+    "ev_charger_session_daily": ("source_system_id", "session_serial_id"),
+}
+
+
+def key_band(tenant: str, key: str) -> Column:
+    """Band label ``{tenant}-{key >> BAND_BITS}`` of a row."""
+    return F.concat_ws("-", F.col(tenant).cast("string"), F.shiftright(F.col(key), BAND_BITS).cast("string"))
+
+
+def stage_banded_upsert(spark: SparkSession, wh: Warehouse, table: str, batch: DataFrame, **kw) -> dict:
+    """Upsert ``batch`` into the bands it touches and stage them; returns the table's next entry.
+
+    Untouched bands are neither read nor rewritten; new ids continue after the greatest id
+    kept in the table's entry. The entry still has to be published with ``Warehouse.commit``.
+    """
+    checkpoint_root(spark)
+    band = key_band(*BANDS[table])
+    batch = batch.checkpoint(eager=True)
+    touched = sorted(r[0] for r in batch.select(band.alias("_b")).distinct().collect())
+    previous = wh.entry(table)
+    id_base = previous.get("max_id") if isinstance(previous, dict) else None
+    target = wh.read(table, bands=touched) if previous is not None else None
+    merged = upsert(target, batch, UPSERT_KEYS[table], id_base=id_base or 0, materialize=False, **kw)
+    return wh.stage_bands(table, merged.withColumn("_band", band), "_band", touched)
+
+
+def _publish_banded(spark: SparkSession, wh: Warehouse, table: str, batch: DataFrame, **kw) -> DataFrame:
+    wh.commit({table: stage_banded_upsert(spark, wh, table, batch, **kw)})
+    return wh.read(table)
+
+
 
 def upsert_authorizations(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: Warehouse) -> DataFrame:
     """Build authorization rows from ``feed_rows`` (latest version per key) and upsert them.
@@ -145,7 +184,7 @@ def upsert_authorizations(spark: SparkSession, feed_rows: DataFrame, f: Feeds, w
         feed_rows, f.read("source_systems"), key_map(wh.read("ev_charger"), spark),
         key_map(wh.read("ev_charger_socket"), spark), key_map(wh.read("users"), spark),
     )
-    return _publish(wh, "authorizations_history", rows, id_order=ID_ORDER, guard="last_update_date")
+    return _publish_banded(spark, wh, "authorizations_history", rows, id_order=ID_ORDER, guard="last_update_date")
 
 
 def load_authorizations(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
@@ -165,16 +204,19 @@ def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: War
     the resume point (read from the published session table) advances only with both.
     """
     systems = f.read("source_systems")
-    stored = wh.read("ev_charger_session")
+    had_sessions = wh.entry("ev_charger_session") is not None
     versions = B.session_versions(feed_rows, systems)
     sessions = B.build_sessions(
         versions, f.read("status_codes"), key_map(wh.read("ev_charger_socket"), spark),
         key_map(wh.read("authorizations_history"), spark),
     )
-    merged = upsert(stored, sessions, UPSERT_KEYS["ev_charger_session"], id_order=ID_ORDER, guard="last_update_date")
-    session_folder = wh.stage("ev_charger_session", merged)
-    written = wh.read_staged(session_folder)
-    if stored is not None:
+    session_entry = stage_banded_upsert(
+        spark, wh, "ev_charger_session", sessions, id_order=ID_ORDER, guard="last_update_date"
+    )
+    # the touched bands hold every session of this batch with its warehouse id
+    touched = sorted(r[0] for r in sessions.select(key_band(*BANDS["ev_charger_session"])).distinct().collect())
+    written = wh.read_entry(session_entry, touched)
+    if had_sessions:
         # day rows follow the version that won the upsert only
         won = sessions.select(
             F.col("source_id").alias("_wid"), F.col("source_system_id").alias("_wtid"),
@@ -195,11 +237,10 @@ def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: War
         "left_semi",
     )
     days = B.build_session_days(versions, readings, key_map(written, spark))
-    days_merged = upsert(
-        wh.read("ev_charger_session_daily"), days, UPSERT_KEYS["ev_charger_session_daily"],
-        id_order=("session_serial_id", "sub_session_id"),
+    days_entry = stage_banded_upsert(
+        spark, wh, "ev_charger_session_daily", days, id_order=("session_serial_id", "sub_session_id")
     )
-    wh.commit({"ev_charger_session": session_folder, "ev_charger_session_daily": days_merged})
+    wh.commit({"ev_charger_session": session_entry, "ev_charger_session_daily": days_entry})
     return wh.read("ev_charger_session")
 
 
@@ -221,7 +262,7 @@ def load_downtime(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
     resume = resume_points(stored, "start_date", systems)
     batch_feed = records_after(f.read("downtime_events"), systems, resume)
     rows = B.build_downtime(batch_feed, systems, key_map(wh.read("ev_charger_socket"), spark))
-    return _publish(wh, "socket_downtime", rows, id_order=ID_ORDER)
+    return _publish_banded(spark, wh, "socket_downtime", rows, id_order=ID_ORDER)
 
 
 LOADS = {

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kwhouse.schemas import UPSERT_KEYS
 
@@ -40,8 +41,9 @@ class Warehouse:
         names = [s.getPath().getName() for s in fs.listStatus(folder)]
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
-    def snapshot(self) -> dict[str, str]:
-        """Table name to version folder at the latest commit."""
+    def snapshot(self) -> dict[str, str | dict]:
+        """Table name to its entry at the latest commit: a version folder, or a banded entry
+        ``{"bands": {band: folder}, "max_id": n}`` (see ``stage_bands``)."""
         numbers = self._commit_numbers()
         if not numbers:
             return {}
@@ -67,12 +69,47 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self.snapshot()
 
-    def read(self, table: str) -> DataFrame | None:
-        """The table at the latest commit, or None when it has never been written."""
-        folder = self.snapshot().get(table)
-        if folder is None:
+    def read(self, table: str, bands: list[str] | None = None) -> DataFrame | None:
+        """The table at the latest commit, or None when it has never been written.
+
+        For a banded table, ``bands`` limits the read to those bands (None reads all); a
+        request for bands that do not exist yet gives None.
+        """
+        entry = self.snapshot().get(table)
+        if entry is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{folder}")
+        if isinstance(entry, str):
+            return self.spark.read.parquet(f"{self.root}/{entry}")
+        return self.read_entry(entry, bands)
+
+    def entry(self, table: str) -> str | dict | None:
+        return self.snapshot().get(table)
+
+    def read_entry(self, entry: dict, bands: list[str] | None = None) -> DataFrame | None:
+        """Rows of a banded entry (published or only staged), optionally of some bands."""
+        folders = entry["bands"]
+        wanted = sorted(folders if bands is None else [b for b in bands if b in folders])
+        if not wanted:
+            return None
+        return self.spark.read.parquet(*[f"{self.root}/{folders[b]}" for b in wanted])
+
+    def stage_bands(self, table: str, df: DataFrame, band_col: str, bands: list[str], id_col: str | None = "id") -> dict:
+        """Write the rows of the given bands as a new folder partitioned by ``band_col``.
+
+        Returns the table's next entry: the written bands point at the new folder and every
+        other band keeps its folder, so only touched bands are rewritten. The entry also keeps
+        the table's greatest id, so new ids never need a scan of untouched bands.
+        """
+        folder = f"{table}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(band_col).parquet(f"{self.root}/{folder}")
+        previous = self.entry(table)
+        current = dict(previous["bands"]) if isinstance(previous, dict) else {}
+        current.update({b: f"{folder}/{band_col}={b}" for b in bands})
+        max_id = previous.get("max_id") if isinstance(previous, dict) else None
+        if id_col:
+            written = self.spark.read.parquet(f"{self.root}/{folder}").agg(F.max(id_col)).first()[0]
+            max_id = max(x for x in (max_id, written, 0) if x is not None)
+        return {"bands": current, "max_id": max_id}
 
     def stage(self, table: str, df: DataFrame) -> str:
         """Write a new, unpublished version of ``table``; returns its folder name."""
@@ -87,11 +124,12 @@ class Warehouse:
     def commit(self, tables: Mapping[str, DataFrame | str]) -> int:
         """Publish new versions of several tables together.
 
-        Values are frames (written now) or folders returned by ``stage``.
+        Values are frames (written now), folders returned by ``stage`` or entries returned by
+        ``stage_bands``.
         """
         base = self.version()
         current = self.snapshot()
-        staged = {name: v if isinstance(v, str) else self.stage(name, v) for name, v in tables.items()}
+        staged = {name: v if isinstance(v, (str, dict)) else self.stage(name, v) for name, v in tables.items()}
         current.update(staged)
         body = json.dumps({"tables": current, "parent": base}, sort_keys=True)
         fs = self._fs()
