@@ -32,12 +32,17 @@ from kwhouse.plans.pipelines import INITIAL_LOAD, LOOKBACK_DAYS
 from kwhouse.sources.feeds import Feeds
 
 
-def with_runs(feed: DataFrame) -> DataFrame:
+def first_landing_day(feed: DataFrame):
+    """UTC date of the first landing (one scalar)."""
+    return feed.agg(F.min(F.to_date("fetched_at"))).first()[0]
+
+
+def with_runs(feed: DataFrame, first_day=None) -> DataFrame:
     """Adds ``run``: the first daily run after each record landed (1 = the day after the first landing).
 
-    The first landing day is one scalar, read once; days are UTC dates of ``fetched_at``.
+    Days are UTC dates of ``fetched_at``; ``first_day`` defaults to the feed's first landing day.
     """
-    first_day = feed.agg(F.min(F.to_date("fetched_at"))).first()[0]
+    first_day = first_day if first_day is not None else first_landing_day(feed)
     if first_day is None:
         return feed.withColumn("run", F.lit(None).cast("bigint"))
     return feed.withColumn(
@@ -49,6 +54,7 @@ def run_resume_points(
     feed: DataFrame,
     lookback_days: int = LOOKBACK_DAYS,
     initial: str = INITIAL_LOAD,
+    first_day=None,
 ) -> DataFrame:
     """Per tenant and daily run: ``run`` (from 1) and the resume point ``resume_at`` of that run.
 
@@ -57,7 +63,7 @@ def run_resume_points(
     """
     first = F.lit(initial).cast("timestamp")
     per_day = (
-        with_runs(feed)
+        with_runs(feed, first_day)
         .groupBy("source_system", "run")
         .agg(F.max(F.when(F.col("_stamp") > first, F.col("_stamp"))).alias("_day_max"))
     )
@@ -79,8 +85,9 @@ def replay_daily_runs(
     Returns ``source_id``, ``source_system_id``, ``status`` and ``last_update_date``.
     """
     stamped = feed.withColumn("_stamp", parse_instant(stamp))
-    runs = run_resume_points(stamped, lookback_days, initial)
-    loaded = with_runs(stamped).join(F.broadcast(runs), ["source_system", "run"], "inner").where(
+    first_day = first_landing_day(stamped)
+    runs = run_resume_points(stamped, lookback_days, initial, first_day)
+    loaded = with_runs(stamped, first_day).join(F.broadcast(runs), ["source_system", "run"], "inner").where(
         F.col("_stamp") > F.col("resume_at")
     )
     stored = latest_per_key(loaded, ("id", "source_system"), "_stamp")
