@@ -37,20 +37,20 @@ def rank_keys(keys_df: DataFrame, keys: Sequence[str], base: int = 0, out: str =
     )
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    counts = sorted(
+    counts = dict(
         (r["_part"], r["n"]) for r in tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    offsets: dict[int, int] = {}
-    running = base
-    for p, n in counts:
-        offsets[p] = running
-        running += n
-    if not offsets:
+    if not counts:
         return tagged.select(*keys, F.lit(None).cast("bigint").alias(out)).limit(0)
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    return tagged.select(
-        *keys, (F.element_at(offset_map, part) + local + F.lit(1)).cast("bigint").alias(out)
-    )
+    # offset of partition p = base + rows in partitions before p; one array literal, one entry
+    # per partition, indexed by the partition number
+    offsets: list[int] = []
+    running = base
+    for p in range(max(counts) + 1):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    offset_of = F.get(F.lit(offsets).cast("array<bigint>"), part.cast("int"))
+    return tagged.select(*keys, (offset_of + local + F.lit(1)).cast("bigint").alias(out))
 
 
 def _all_not_null(keys: Iterable[str]) -> Column:
