@@ -117,3 +117,18 @@ def test_open_session_and_mixed_offsets(spark):
     assert sessions["start_date"] == dt.datetime(2024, 3, 1, 23, 30)
     assert sessions["end_date"] == dt.datetime(2024, 3, 2, 4, 30)
     assert sessions["start_hour"] == "23:00"
+
+
+def test_flagship_does_not_depend_on_partitioning(spark, data_root):
+    from kwhouse.plans import tables
+
+    base = str(data_root / "sf0.001")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in tables.session_days_table(spark, base).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1] and results[0]
