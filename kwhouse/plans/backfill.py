@@ -23,7 +23,7 @@ it is broadcast to the record scan; the records themselves shuffle once, by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kwhouse.functions import parse_instant
@@ -32,9 +32,14 @@ from kwhouse.plans.pipelines import INITIAL_LOAD, LOOKBACK_DAYS
 from kwhouse.sources.feeds import Feeds
 
 
+def utc_day(ts: str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int"))
+
+
 def first_landing_day(feed: DataFrame):
     """UTC date of the first landing (one scalar)."""
-    return feed.agg(F.min(F.to_date("fetched_at"))).first()[0]
+    return feed.agg(F.min(utc_day("fetched_at"))).first()[0]
 
 
 def with_runs(feed: DataFrame, first_day=None) -> DataFrame:
@@ -46,7 +51,7 @@ def with_runs(feed: DataFrame, first_day=None) -> DataFrame:
     if first_day is None:
         return feed.withColumn("run", F.lit(None).cast("bigint"))
     return feed.withColumn(
-        "run", (F.date_diff(F.to_date("fetched_at"), F.lit(first_day)) + 1).cast("bigint")
+        "run", (F.date_diff(utc_day("fetched_at"), F.lit(first_day)) + 1).cast("bigint")
     )
 
 

@@ -20,7 +20,7 @@ from kwhouse.operators.relational import last_arrival, tag_source_system
 from kwhouse.plans import builders as B
 from kwhouse.sources.feeds import Feeds
 
-INITIAL_LOAD = "2022-01-01 00:00:00"
+INITIAL_LOAD = "2022-01-01T00:00:00Z"  # first-load date, an instant in UTC
 ID_ORDER = ("source_system_id", "source_id")
 
 

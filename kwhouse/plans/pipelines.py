@@ -23,7 +23,7 @@ from kwhouse.schemas import UPSERT_KEYS
 from kwhouse.sources.feeds import Feeds
 from kwhouse.sources.warehouse import Warehouse
 
-INITIAL_LOAD = "2022-01-01 00:00:00"
+INITIAL_LOAD = "2022-01-01T00:00:00Z"  # first-load date, an instant in UTC
 LOOKBACK_DAYS = 4
 ID_ORDER = ("source_system_id", "source_id")
 

@@ -356,7 +356,7 @@ def day_energy(spark: SparkSession, base: str) -> DataFrame:
 def sockets_of_landed_sessions(spark: SparkSession, base: str, day: str = "2024-05-01") -> DataFrame:
     """Socket rows referenced by the session rows landed on one UTC day."""
     f = Feeds(spark, base)
-    start = F.lit(day).cast("date").cast("timestamp")
+    start = F.lit(f"{day}T00:00:00Z").cast("timestamp")
     # a range on the raw column, so the Parquet scan can skip row groups
     batch = f.read("charging_sessions").where(
         (F.col("fetched_at") >= start) & (F.col("fetched_at") < start + F.expr("INTERVAL 1 DAY"))
