@@ -6,6 +6,8 @@ import datetime as dt
 
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from kwhouse.plans.backfill import replay_daily_runs
 from kwhouse.sources.feeds import Feeds
 
@@ -65,3 +67,22 @@ def test_late_version_beyond_lookback_is_missed(spark):
     ])
     out = {r["source_id"]: r["status"] for r in replay_daily_runs(raw, systems(spark)).collect()}
     assert out == {1: "v1", 2: "w1"}
+
+
+def test_backfill_ignores_session_time_zone(spark, data_root):
+    base = str(data_root / "sf0.001")
+    f = Feeds(spark, base)
+
+    def stored():
+        rows = replay_daily_runs(f.read("charging_sessions"), f.read("source_systems")).select(
+            "source_id", "source_system_id", "status", F.unix_micros("last_update_date").alias("u")
+        )
+        return sorted(tuple(r) for r in rows.collect())
+
+    utc = stored()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert stored() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
