@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-
 from pyspark.sql import functions as F
 
 from kwhouse.plans.backfill import replay_daily_runs
