@@ -36,3 +36,21 @@ def test_banded_upsert_rewrites_only_touched_bands(spark):
     assert after["bands"]["1-0"] != before["bands"]["1-0"]
     rows = sorted((r["source_id"], r["id"], r["note"]) for r in wh.read("socket_downtime").collect())
     assert rows == [(1, 1, "a2"), (2, 4, "d"), (FAR, 2, "b"), (FAR + 1, 3, "c")]
+
+
+def test_write_table_parquet_and_catalog(spark):
+    import uuid
+
+    from kwhouse.sources.warehouse import write_table
+
+    df = spark.createDataFrame([(2, 11, "b"), (1, 11, "a"), (1, 12, "c")], "source_id long, source_system_id long, name string")
+    out = tempfile.mkdtemp(prefix="kwhouse-out-") + "/partners"
+    write_table(df, "partners", out, mode="parquet")
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(tuple(r) for r in df.collect())
+    name = f"partners_{uuid.uuid4().hex[:8]}"
+    write_table(df, "partners", name, mode="catalog")
+    table = spark.table(name)
+    assert table.count() == 3
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    assert any("Bucket Columns" in r[0] and "source_id" in r[1] for r in detail)
+    spark.sql(f"DROP TABLE {name}")
