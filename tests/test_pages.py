@@ -67,3 +67,21 @@ def test_children_tag_parent_and_keep_errors(spark):
     rows = decode_children(children, RECORD, "charge_point_id").collect()
     assert sorted((r["id"], r["charge_point_id"]) for r in rows) == [(110, 11), (111, 11), (120, 12), (121, 12)]
     assert json.loads(children.where("parent_id = 11").first()["body"])["data"][0]["id"] == 110
+
+
+def test_request_parameters_reach_the_transport(spark):
+    seen = []
+
+    class Recorder:
+        """Records the parameters of each call; made-up responses for the test."""
+
+        def __call__(self, feed, tenant, params, cursor):
+            return {"data": [{"id": 1, "name": json.dumps(params, sort_keys=True)}], "meta": {"next_cursor": None}}
+
+    reqs = spark.createDataFrame(
+        [("charging_sessions", "A", '{"filter[lastUpdatedAfter]": "2024-06-01T00:00:00Z"}')],
+        "feed string, source_system string, params string",
+    )
+    rows = decode_pages(fetch_pages(reqs, Recorder()), RECORD).collect()
+    seen = [json.loads(r["name"]) for r in rows]
+    assert seen == [{"filter[lastUpdatedAfter]": "2024-06-01T00:00:00Z"}]
