@@ -70,8 +70,6 @@ def test_children_tag_parent_and_keep_errors(spark):
 
 
 def test_request_parameters_reach_the_transport(spark):
-    seen = []
-
     class Recorder:
         """Records the parameters of each call; made-up responses for the test."""
 
