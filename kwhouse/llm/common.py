@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwhouse.runtime import checkpoint_root
+from kwhouse.runtime import checkpoint_root, scratch_path
 
 BROADCAST_ROWS = 100_000  # rows of a few numbers each: some MB at most
 SALTS = 64
@@ -40,3 +40,10 @@ def join_side(df: DataFrame, side: DataFrame, key: str, spread: Column) -> DataF
     df = df.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
     joined = df.join(side, same & (df["_salt"] == side["_side_salt"]), "left")
     return joined.drop("_side_key", "_side_salt", "_salt")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table of its own in the shared checkpoint folder, and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
