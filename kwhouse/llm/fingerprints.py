@@ -18,62 +18,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwhouse.llm.common import read_table, shuffle_partitions
+from kwhouse.llm.hashing import GOLDEN, mixed, shingle_hashes
 
 WORDS = 5
 BITS = 256
 RADIUS = 7
 
-_BASE = 0x9E3779B97F4A7C15
-_powers = np.ones((2, 1), np.uint64)
-
-
-def _powers_to(n: int) -> np.ndarray:
-    """Powers of an odd number and of its inverse, modulo 2**64, up to the n-th."""
-    global _powers
-    if _powers.shape[1] < n:
-        size = 1 << n.bit_length()
-        steps = np.ones((2, size), np.uint64)
-        steps[:, 1:] = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
-        _powers = np.multiply.accumulate(steps, axis=1)
-    return _powers
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
-
-
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each run of characters other than ASCII white space."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    word = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
-    edges = np.flatnonzero(word[1:] != word[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    powers = _powers_to(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[0, : len(data)])])
-    return _mixed((sums[ends] - sums[starts]) * powers[1, starts] + (ends - starts).astype(np.uint64))
-
-
-def shingle_hashes(text: str, width: int) -> np.ndarray:
-    """A hash of each run of ``width`` words; of all words together if there are fewer; none without words."""
-    words = word_hashes(text)
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    runs = np.full(len(words) - width + 1, width, np.uint64)
-    for i in range(width):
-        runs = _mixed(runs * np.uint64(_BASE) + words[i : i + len(runs)])
-    return runs
-
 
 def simhash(text: str, bits: int = BITS, width: int = WORDS) -> bytes:
     """The fingerprint of a whole text; all bits are 0 if it has no word. ``bits`` is a multiple of 64."""
-    terms = shingle_hashes(text, width)
+    terms = shingle_hashes(text.encode(), width)
     votes = np.zeros(bits, np.int64)
-    seeds = np.arange(1, bits // 64 + 1, dtype=np.uint64) * np.uint64(_BASE)
+    seeds = np.arange(1, bits // 64 + 1, dtype=np.uint64) * np.uint64(GOLDEN)
     for part in range(0, len(terms), 255):  # 255 votes fit a byte
-        hashes = _mixed(terms[part : part + 255, None] ^ seeds)
+        hashes = mixed(terms[part : part + 255, None] ^ seeds)
         votes += np.unpackbits(hashes.view(np.uint8), axis=1).sum(axis=0, dtype=np.uint8)
     return np.packbits(2 * votes > len(terms)).tobytes()
 

@@ -6,15 +6,16 @@ import random
 import numpy as np
 
 from kwhouse.llm import fingerprints as fp
+from kwhouse.llm import hashing
 
 
 def test_word_and_shingle_hashes():
     text = "a  bb\tccc\x0bbb é a\n"
-    words = fp.word_hashes(text)
+    words = hashing.word_hashes(text.encode())
     assert len(words) == 6 and words[0] == words[5] and words[1] == words[3] and len(set(words.tolist())) == 4
-    assert len(fp.word_hashes(" \n")) == 0 and len(fp.shingle_hashes("a b", 5)) == 1
-    assert np.array_equal(fp.shingle_hashes("x y z a b c", 3)[3:], fp.shingle_hashes("a b c", 3))
-    assert len({fp.word_hashes(w)[0] for w in map(str, range(5000))}) == 5000
+    assert len(hashing.word_hashes(b" \n")) == 0 and len(hashing.shingle_hashes(b"a b", 5)) == 1
+    assert np.array_equal(hashing.shingle_hashes(b"x y z a b c", 3)[3:], hashing.shingle_hashes(b"a b c", 3))
+    assert len({hashing.word_hashes(str(i).encode())[0] for i in range(5000)}) == 5000
 
 
 def test_likeness_follows_shared_words():
