@@ -26,15 +26,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, wherever it lies in ``data``."""
+    powers = _powers_to(len(data) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[0, : len(data)])])
+    return mixed((sums[ends] - sums[starts]) * powers[1, starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each run of characters other than ASCII white space."""
     data = np.frombuffer(text, np.uint8)
     word = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
     edges = np.flatnonzero(word[1:] != word[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    powers = _powers_to(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[0, : len(data)])])
-    return mixed((sums[ends] - sums[starts]) * powers[1, starts] + (ends - starts).astype(np.uint64))
+    return range_hashes(data, edges[::2], edges[1::2])
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
