@@ -6,7 +6,8 @@ phrase is the text that its strings cover. Repetitive text gives few distinct ph
 
 1. The dictionary: phrases are sorted by trigger, content and document. All strings of a phrase that an
    earlier document holds as a whole are repeats.
-2. Only phrases that share a trigger but differ, as at the edges of a repeated passage, need a look inside:
+2. Only phrases that differ but agree in their trigger and the bytes on one side of it, as at the edges of a
+   repeated passage, need a look inside:
    their suffixes are sorted by their first ``LENGTH`` bytes, and all but the earliest document's are repeats.
 3. The parse, which says where each phrase lies in its document, turns both into places in the texts.
 
@@ -25,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwhouse.llm.common import read_table, shuffle_partitions, stored
+from kwhouse.llm.common import join_side, materialized, read_table, shuffle_partitions, stored
 from kwhouse.llm.hashing import GOLDEN, mixed, range_hashes
 
 LENGTH = 50  # bytes of a repeated string
@@ -34,47 +35,55 @@ CHUNK = 2_000_000  # bytes parsed at a time
 ENTRIES = 1_000_000  # sent out at a time
 FIRST = -(1 << 63)
 
-#: A string or phrase: its hash, a second hash of its content, its document, and where it lies there.
-ENTRY = np.dtype([("key", "<u8"), ("content", "<u4"), ("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("count", "<i8")])
+#: A string or phrase: its key, a hash of its content, hashes of what lies before and after the trigger, its
+#: document, and where it lies there.
+ENTRY = np.dtype(
+    [("key", "<u8"), ("content", "<u4"), ("before", "<u2"), ("after", "<u2")]
+    + [("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("count", "<i8")]
+)
+PLACES = ("doc", "text", "start", "count")
 SPANS = "doc long, text_hash long, start long, count long"
 
 
 def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of each ``width`` neighbours, by doubling."""
-    reach = 1
+    """Where the minimum of each ``width`` neighbours lies, the first of equal ones; by doubling."""
+    at, reach = np.arange(len(hashes)), 1
     while reach < width:
         step = min(reach, width - reach)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+        left = hashes[:-step] <= hashes[step:]
+        hashes, at = np.where(left, hashes[:-step], hashes[step:]), np.where(left, at[:-step], at[step:])
         reach += step
-    return hashes
+    return at
 
 
-def parse(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Phrases of several texts: trigger, content hash, number of the text, first string's start, strings."""
+def parse(texts: list[bytes], docs: np.ndarray, marks: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """The phrases of several texts, whose ids and marks are given."""
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     total = int(ends[-1])
-    if total < length:
-        return tuple(np.zeros(0, t) for t in ("<u8", "<u8", np.int64, np.int64, np.int64))
+    strings = np.maximum(0, sizes - length + 1)
+    if not strings.any():
+        return np.empty(0, ENTRY)
     eight = np.ndarray((total,), "<u8", data, strides=(1,))
     rolling = mixed(eight[: total - TRIGGER + 1] * np.uint64(GOLDEN) + mixed(eight[8 : total - TRIGGER + 9]))
-    trigger = _smallest(rolling, length - TRIGGER + 1)
-    owner = np.repeat(np.arange(len(texts)), np.maximum(0, sizes - length + 1))
-    before = np.cumsum(np.maximum(0, sizes - length + 1)) - np.maximum(0, sizes - length + 1)
-    places = np.arange(len(owner)) - before[owner] + (ends - sizes)[owner]  # of all whole strings
-    trigger = trigger[places]
-    first = np.flatnonzero(np.concatenate([[True], (trigger[1:] != trigger[:-1]) | (owner[1:] != owner[:-1])])[: len(owner)])
-    count = np.diff(np.append(first, len(owner)))
-    start = places[first]
-    content = range_hashes(data[:total], start, start + count + length - 1)
-    return trigger[first], content, owner[first], start - (ends - sizes)[owner[first]], count
-
-
-def _entries(keys, contents, owners, starts, counts, docs: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    out = np.empty(len(keys), ENTRY)
-    out["key"], out["content"], out["doc"], out["text"] = keys, contents & np.uint64(0xFFFFFFFF), docs[owners], texts[owners]
-    out["start"], out["count"] = starts, counts
+    owner = np.repeat(np.arange(len(texts)), strings)
+    places = np.arange(len(owner)) + (ends - sizes - np.cumsum(strings) + strings)[owner]
+    trigger = _smallest(rolling, length - TRIGGER + 1)[places]  # inside its string, so no two texts share one
+    first = np.flatnonzero(np.diff(trigger, prepend=-1))
+    trigger, start, owner = trigger[first], places[first], owner[first]
+    out = np.empty(len(first), ENTRY)
+    out["count"] = np.diff(np.append(first, len(places)))
+    out["key"], out["start"] = rolling[trigger], start - (ends - sizes)[owner]
+    out["doc"], out["text"] = docs[owner], marks[owner]
+    # a string holds all of these bytes on one side of its trigger at least
+    side, after = (length - TRIGGER) // 2, trigger + TRIGGER
+    for name, a, b in (
+        ("content", start, start + out["count"] + length - 1),
+        ("before", np.maximum(trigger - side, 0), trigger),
+        ("after", after, np.minimum(after + side, total)),
+    ):
+        out[name] = range_hashes(data[:total], a, b).astype(ENTRY[name])
     return out
 
 
@@ -96,8 +105,9 @@ def _packed(entries: np.ndarray, repeated: np.ndarray, shards: int) -> pa.Record
     pack = zstandard.ZstdCompressor(level=1).compress
     rows = []
     for part, known in zip(np.split(entries, cuts), np.split(repeated, cuts)):
-        places = b"".join(np.diff(part[f], prepend=0).tobytes() for f in ("doc", "text", "start", "count"))
-        rows.append(part["key"].tobytes() + part["content"].tobytes() + pack(places + known.tobytes()))
+        places = [np.diff(part[f], prepend=0) for f in PLACES]
+        rest = [*places, part["content"], part["before"], part["after"], known]
+        rows.append(part["key"].tobytes() + pack(b"".join(x.tobytes() for x in rest)))
     sizes = np.diff(np.concatenate([[0], cuts, [len(entries)]]))
     heads = shard[np.concatenate([[0], cuts])].astype(np.int64)
     return pa.RecordBatch.from_arrays([pa.array(heads), pa.array(sizes), pa.array(rows, pa.binary())], names=["shard", "n", "entries"])
@@ -106,13 +116,15 @@ def _packed(entries: np.ndarray, repeated: np.ndarray, shards: int) -> pa.Record
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     parts, marks = [], []
     for n, data in zip(table["n"].to_pylist(), table["entries"].to_pylist()):
-        part = np.empty(n, ENTRY)
-        part["key"], part["content"] = np.frombuffer(data, "<u8", n), np.frombuffer(data, "<u4", n, 8 * n)
-        places = zstandard.ZstdDecompressor().decompress(data[12 * n :])
-        for i, name in enumerate(("doc", "text", "start", "count")):
-            part[name] = np.cumsum(np.frombuffer(places, "<i8", n, 8 * n * i))
+        part, at = np.empty(n, ENTRY), 0
+        part["key"] = np.frombuffer(data, "<u8", n)
+        rest = zstandard.ZstdDecompressor().decompress(data[8 * n :])
+        for name in (*PLACES, "content", "before", "after"):
+            values = np.frombuffer(rest, ENTRY[name], n, at)
+            part[name] = np.cumsum(values) if name in PLACES else values
+            at += values.nbytes
         parts.append(part)
-        marks.append(np.frombuffer(places, bool, n, 32 * n))
+        marks.append(np.frombuffer(rest, bool, n, at))
     return np.concatenate(parts), np.concatenate(marks)
 
 
@@ -146,16 +158,26 @@ def _exchange(rows: DataFrame, entries_of: Callable[[Iterator[pa.RecordBatch]],
     return sent.groupBy("shard").applyInArrow(receive, f"{SPANS}, unsure boolean")
 
 
-def _phrases_to_keep(entries: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Repeats, and phrases whose trigger another document has in a different phrase."""
-    order = np.argsort(entries["key"], kind="stable")
-    rest = order[~repeated[order]]  # one document for each phrase
-    keys, docs = entries["key"][rest], entries["doc"][rest]
-    heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    unsure = np.zeros(len(entries), bool)
+def _elsewhere(entries: np.ndarray, *fields: str) -> np.ndarray:
+    """Whether another document has an entry with the same values in ``fields``."""
+    order = np.lexsort([entries[f] for f in fields])
+    new = np.zeros(len(entries), bool)
+    new[:1] = True
+    for field in fields:
+        new[1:] |= np.diff(entries[field][order].astype("<u8")) != 0
+    heads = np.flatnonzero(new)
+    docs, out = entries["doc"][order], np.zeros(len(entries), bool)
     if len(heads):
         several = np.minimum.reduceat(docs, heads) < np.maximum.reduceat(docs, heads)
-        unsure[rest] = np.repeat(several, np.diff(np.append(heads, len(keys))))
+        out[order] = np.repeat(several, np.diff(np.append(heads, len(entries))))
+    return out
+
+
+def _phrases_to_keep(entries: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Repeats, and phrases that may have strings in common with a different phrase of another document."""
+    unsure = np.zeros(len(entries), bool)
+    rest = entries[~repeated]  # one document for each phrase
+    unsure[~repeated] = _elsewhere(rest, "key", "before") | _elsewhere(rest, "key", "after")
     return repeated | unsure, unsure
 
 
@@ -180,7 +202,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     all others. Rows with equal ids are not earlier than each other.
     """
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(FIRST)).cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    repeated_ids = materialized(docs.groupBy("doc").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1))
+    if repeated_ids.isEmpty():
+        docs = docs.withColumn("text_hash", F.lit(0).cast("long"))
+    else:
+        docs = join_side(docs, repeated_ids, "doc", F.xxhash64("text"))
+        docs = docs.withColumn("text_hash", F.when(F.col("rows") > 1, F.xxhash64("text")).otherwise(0)).drop("rows")
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -190,7 +217,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 waiting.append(text.as_py().encode())
                 size += len(waiting[-1])
                 if size >= CHUNK or i == len(ids) - 1:
-                    yield _entries(*parse(waiting, length), ids[first:], hashes[first:])
+                    yield parse(waiting, ids[first:], hashes[first:], length)
                     waiting, size, first = [], 0, i + 1
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -198,13 +225,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             ids, hashes = batch["doc"].to_numpy(), batch["text_hash"].to_numpy()
             for i, (text, (starts, counts)) in enumerate(zip(batch["text"], _span_arrays(batch["spans"]))):
                 at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                keys = range_hashes(np.frombuffer(text.as_py().encode(), np.uint8), at, at + length)
-                owners = np.full(len(at), i)
-                yield _entries(keys, keys & np.uint64(0), owners, at, np.ones(len(at), int), ids, hashes)
+                out = np.zeros(len(at), ENTRY)
+                out["key"] = range_hashes(np.frombuffer(text.as_py().encode(), np.uint8), at, at + length)
+                out["doc"], out["text"], out["start"], out["count"] = ids[i], hashes[i], at, 1
+                yield out
 
     found = stored(_exchange(docs.select("doc", "text_hash", "text"), phrases, _phrases_to_keep), "phrases")
     asked = _with_spans(docs, found.where("unsure"), "inner").select("doc", "text_hash", "text", "spans")
-    single = _exchange(asked, strings, lambda entries, repeated: (repeated, ~repeated))
+    single = stored(_exchange(asked, strings, lambda entries, repeated: (repeated, ~repeated)), "strings")
     spans = found.where("not unsure").unionByName(single).drop("unsure")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
