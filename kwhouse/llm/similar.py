@@ -22,7 +22,7 @@ from math import exp, factorial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kwhouse.llm.common import materialized, read_table, stored
@@ -86,6 +86,28 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _first_keys(sets: list[np.ndarray], nodes: list[int | None], percent: int) -> tuple[pa.Array, pa.Array]:
+    """For each set the keys that no set before it has, and the first sets that have its other keys.
+
+    So a key that very many sets have leaves each batch of rows only once.
+    """
+    fresh = {node: s for node, s in zip(reversed(nodes), reversed(sets))}  # copies of a set add nothing
+    places = {node: i for i, node in reversed(list(enumerate(nodes)))}
+    order = sorted(fresh, key=places.__getitem__)
+    keys = [part_keys(fresh[node], percent) for node in order]
+    owner = np.repeat(np.arange(len(order)), [len(k) for k in keys])
+    _, first, same = np.unique(np.concatenate([*keys, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True)
+    holder = owner[first][same]
+    own: list[np.ndarray | None] = [None] * len(sets)
+    met: list[list[int] | None] = [None] * len(sets)
+    ends = np.cumsum([len(k) for k in keys])
+    for i, (node, k, end) in enumerate(zip(order, keys, ends)):
+        holders = holder[end - len(k) : end]
+        own[places[node]] = k[holders == i].view(np.int64)
+        met[places[node]] = [order[h] for h in np.unique(holders[holders != i])]
+    return pa.array(own, pa.list_(pa.int64())), pa.array(met, pa.list_(pa.int64()))
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of the first set that links connect it with."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -163,19 +185,21 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngram_set(t.as_py(), width) for t in batch.column(1)]
-            keys = pa.array([part_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
-            columns = [batch.column(0), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets]), keys]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "n_shingles", "keys"])
-
-    sketches = stored(docs.mapInArrow(sketch, "doc_id long, node long, n_shingles long, keys array<long>"), "sets")
-    one_of = F.min_by(F.struct("keys", "n_shingles"), F.coalesce("doc_id", F.lit(-1)))
-    sets = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), one_of.alias("s"))
-    sets = stored(sets.select("node", "doc_id", "s.*"), "distinct-sets")
-
-    parts = sets.select("node", F.explode("keys").alias("key"))
-    shared = parts.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    met = parts.join(shared.where(F.col("other") < F.col("last")), "key").select("node", "other")
-    gathered = materialized(components(met.where(F.col("node") != F.col("other")).distinct()))
+            nodes = [_set_id(s) for s in sets]
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            columns = [batch.column(0), pa.array(nodes, pa.int64()), sizes, *_first_keys(sets, nodes, percent)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "n_shingles", "keys", "met"])
+
+    kept = "doc_id long, node long, n_shingles long, keys array<long>, met array<long>"
+    sketches = stored(docs.mapInArrow(sketch, kept), "sets")
+    sets = sketches.where("node is not null").groupBy("node")
+    sets = materialized(sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+
+    parts = sketches.select("node", F.explode("keys").alias("key"))
+    met = parts.select("node", F.min("node").over(Window.partitionBy("key")).alias("other"))
+    met = met.unionByName(sketches.select("node", F.explode("met").alias("other")))
+    met = materialized(met.where(F.col("node") != F.col("other")).distinct())
+    gathered = materialized(components(met))
 
     members = sets.select("node", "doc_id", "n_shingles").join(gathered, "node")
     volume = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
@@ -193,7 +217,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     named = sets.select("node", F.col("doc_id").alias("least")).join(roots, "node", "left")
     named = materialized(named.select("node", "least", F.coalesce("root", "node").alias("root")))
     smallest = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = named.join(smallest, "root").select("node", "component_id")
+    named = materialized(named.join(smallest, "root").select("node", "component_id"))
     out = sketches.select("doc_id", "node", "n_shingles").join(named, "node", "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
