@@ -7,6 +7,7 @@ from kwhouse.functions.columns import (
     day_overlap,
     duration,
     elapsed_micros,
+    elapsed_wall_micros,
     first_or_scalar,
     fold_case,
     hour_label,
@@ -30,6 +31,7 @@ __all__ = [
     "day_overlap",
     "duration",
     "elapsed_micros",
+    "elapsed_wall_micros",
     "first_or_scalar",
     "fold_case",
     "hour_label",

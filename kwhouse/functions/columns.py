@@ -91,6 +91,17 @@ def elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
+def elapsed_wall_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Exact microseconds between two wall-clock times, whatever the session's time zone."""
+
+    def of_day(wall: Column) -> Column:
+        seconds = F.extract(F.lit("SECOND"), wall) + F.hour(wall) * 3600 + F.minute(wall) * 60
+        return (seconds * MICROS_PER_SECOND).cast("bigint")
+
+    days = F.date_diff(F.to_date(_col(end)), F.to_date(_col(start))).cast("bigint")
+    return days * (24 * 60 * MICROS_PER_MINUTE) + of_day(_col(end)) - of_day(_col(start))
+
+
 def duration(start: ColumnOrName, end: ColumnOrName, unit: str = "minutes") -> Column:
     """Unrounded elapsed seconds or minutes between two instants (negative when reversed)."""
     divisor = {"seconds": MICROS_PER_SECOND, "minutes": MICROS_PER_MINUTE}[unit]
@@ -105,12 +116,12 @@ def round_minutes(micros: ColumnOrName) -> Column:
 
 def hour_label(wall: ColumnOrName) -> Column:
     """``HH:00`` label of a wall-clock time."""
-    return F.date_format(_col(wall), "HH:00")
+    return F.concat(F.lpad(F.hour(_col(wall)).cast("string"), 2, "0"), F.lit(":00"))
 
 
 def day_label(wall: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` label of a wall-clock time."""
-    return F.date_format(_col(wall), "yyyy-MM-dd")
+    return F.to_date(_col(wall)).cast("string")
 
 
 def day_overlap(start: ColumnOrName, end: ColumnOrName, day: ColumnOrName) -> Column:
@@ -123,7 +134,7 @@ def day_overlap(start: ColumnOrName, end: ColumnOrName, day: ColumnOrName) -> Co
     day_end = F.date_add(d, 1).cast("timestamp_ntz")
     seg_start = F.greatest(day_start, _col(start))
     seg_end = F.least(day_end, _col(end))
-    return round_minutes(elapsed_micros(seg_start, seg_end))
+    return round_minutes(elapsed_wall_micros(seg_start, seg_end))
 
 
 def blank_to_boolean(c: ColumnOrName) -> Column:

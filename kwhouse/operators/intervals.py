@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kwhouse.functions import allocate_energy, day_overlap, round_minutes, elapsed_micros, sub_session_key
+from kwhouse.functions import allocate_energy, day_overlap, round_minutes, elapsed_wall_micros, sub_session_key
 from kwhouse.operators.relational import first_per_key, arrival_order
 
 
@@ -20,7 +20,6 @@ def split_by_day(
     start: str,
     end: str,
     key: str = "session_id",
-    max_days: int | None = None,
 ) -> DataFrame:
     """One row per calendar date from ``date(start)`` to ``date(end)`` inclusive.
 
@@ -28,21 +27,15 @@ def split_by_day(
     open and counts as ending at ``start``. An end on an earlier date gives no rows. Adds
     ``n`` (from 1), ``id_day``, ``day_segment_start``/``day_segment_end`` (the interval clipped
     to the day), ``total_duration_min`` (half-even to 2 places), ``session_days`` (the
-    session's row count) and ``sub_session_id``. ``max_days`` makes a longer span fail the job.
+    session's row count) and ``sub_session_id``.
     """
     ws = F.col(start)
     we = F.coalesce(F.col(end), ws)
     d0 = F.to_date(ws)
     d1 = F.to_date(we)
-    span = F.date_diff(d1, d0) + 1
     days = F.when(d1 >= d0, F.sequence(d0, d1, F.expr("INTERVAL 1 DAY"))).otherwise(
         F.array().cast("array<date>")
     )
-    if max_days is not None:
-        days = F.when(
-            span > max_days,
-            F.raise_error(F.concat(F.lit("interval spans more than the allowed days: "), F.col(key).cast("string"))),
-        ).otherwise(days)
     out = df.withColumn("_we", we).select(
         "*",
         F.size(days).cast("bigint").alias("session_days"),
@@ -56,7 +49,7 @@ def split_by_day(
         out.withColumn("n", (F.col("_pos") + 1).cast("bigint"))
         .withColumn("day_segment_start", seg_start)
         .withColumn("day_segment_end", seg_end)
-        .withColumn("total_duration_min", round_minutes(elapsed_micros(seg_start, seg_end)))
+        .withColumn("total_duration_min", round_minutes(elapsed_wall_micros(seg_start, seg_end)))
         .withColumn("sub_session_id", sub_session_key(F.col(key), F.col("n")))
         .drop("_pos", "_we")
     )

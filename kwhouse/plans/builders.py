@@ -423,7 +423,7 @@ DAY_COLUMNS = (
 )
 
 
-def session_day_rows(versions: DataFrame, max_days: int | None = None) -> DataFrame:
+def session_day_rows(versions: DataFrame) -> DataFrame:
     """Day rows of ``session_versions``: one per session and calendar date, with clipped minutes."""
     base = versions.select(
         F.col("id").alias("session_id"),
@@ -439,7 +439,7 @@ def session_day_rows(versions: DataFrame, max_days: int | None = None) -> DataFr
         nan_to_null(nested_field("totalAmount", "withoutTax")).alias("total_price_without_taxes"),
         "last_update_date",
     )
-    return split_by_day(base, "start_wall", "stop_wall", key="session_id", max_days=max_days)
+    return split_by_day(base, "start_wall", "stop_wall", key="session_id")
 
 
 def metered_deltas(versions: DataFrame, readings: DataFrame) -> DataFrame:
@@ -462,7 +462,6 @@ def build_session_days(
     session_ids: DataFrame,
     align: str = "ordinal",
     reading_divisor: float = 1.0,
-    max_days: int | None = None,
 ) -> DataFrame:
     """Minutes and energy each session contributes to each calendar day.
 
@@ -471,7 +470,7 @@ def build_session_days(
     authorization ids stay as the feed wrote them; ``session_serial_id`` is the session's
     warehouse id from ``session_ids``.
     """
-    days = session_day_rows(versions, max_days)
+    days = session_day_rows(versions)
     deltas = metered_deltas(versions, readings)
     if reading_divisor != 1.0:
         deltas = deltas.withColumn("delta", F.col("delta") / F.lit(float(reading_divisor)))

@@ -60,13 +60,18 @@ def records_after(feed: DataFrame, systems: DataFrame, resume: DataFrame, stamp:
     """Feed records whose ``stamp`` instant is later than their tenant's resume point.
 
     The bounds hold one row per tenant (a grouping by tenant), so they are broadcast: a
-    shuffle keyed by tenant would put a large tenant's whole feed into one task.
+    shuffle keyed by tenant would put a large tenant's whole feed into one task. A record of a
+    tenant that the registry doesn't know fails the run.
     """
     bounds = systems.select(F.col("source_name").alias("_tenant"), F.col("id").alias("_tid")).join(
         resume.withColumnRenamed("source_system_id", "_tid"), "_tid"
     )
-    joined = feed.join(F.broadcast(bounds), feed["source_system"] == bounds["_tenant"], "inner")
-    return joined.where(parse_instant(stamp) > F.col("resume_at")).drop("_tenant", "_tid", "resume_at")
+    joined = feed.join(F.broadcast(bounds), feed["source_system"] == bounds["_tenant"], "left")
+    unknown = F.concat(F.lit("unknown source system: "), F.coalesce("source_system", F.lit("NULL")))
+    newer = F.when(F.col("_tid").isNull(), F.raise_error(unknown).cast("boolean")).otherwise(
+        parse_instant(stamp) > F.col("resume_at")
+    )
+    return joined.where(newer).drop("_tenant", "_tid", "resume_at")
 
 
 def _publish(wh: Warehouse, table: str, batch: DataFrame, **kw) -> DataFrame:
@@ -152,9 +157,13 @@ def key_band(tenant: str, key: str) -> Column:
     return F.concat_ws("-", F.col(tenant).cast("string"), F.shiftright(F.col(key), BAND_BITS).cast("string"))
 
 
+NO_BAND = "none"  # holds the schema of a table that started without rows
+
+
 def stage_banded_upsert(spark: SparkSession, wh: Warehouse, table: str, batch: DataFrame, **kw) -> dict:
     """Upsert ``batch`` into the bands it touches and stage them; returns the table's next entry.
 
+    A batch without rows leaves the table as it is, or starts an empty one.
     Untouched bands are neither read nor rewritten; new ids continue after the greatest id
     kept in the table's entry. The entry still has to be published with ``Warehouse.commit``.
     """
@@ -163,6 +172,9 @@ def stage_banded_upsert(spark: SparkSession, wh: Warehouse, table: str, batch: D
     batch = batch.checkpoint(eager=True)
     touched = sorted(r[0] for r in batch.select(band.alias("_b")).distinct().collect())
     previous = wh.entry(table)
+    if not touched:
+        empty = previous is None and upsert(None, batch, UPSERT_KEYS[table], materialize=False, **kw).limit(0)
+        return previous or {"bands": {NO_BAND: wh.stage(table, empty)}, "max_id": 0}
     id_base = previous.get("max_id") if isinstance(previous, dict) else None
     target = wh.read(table, bands=touched) if previous is not None else None
     merged = upsert(target, batch, UPSERT_KEYS[table], id_base=id_base or 0, materialize=False, **kw)
@@ -215,6 +227,8 @@ def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: War
     )
     # the touched bands hold every session of this batch with its warehouse id
     touched = sorted(r[0] for r in sessions.select(key_band(*BANDS["ev_charger_session"])).distinct().collect())
+    if had_sessions and not touched:
+        return wh.read("ev_charger_session")
     written = wh.read_entry(session_entry, touched)
     if had_sessions:
         # day rows follow the version that won the upsert only
@@ -332,7 +346,8 @@ def downtime_after_load(spark: SparkSession, base: str) -> DataFrame:
 def export_tables(spark: SparkSession, warehouse_root: str, destination: str, mode: str = "parquet") -> DataFrame:
     """Persist every stored warehouse table under its upsert key; returns one row per table.
 
-    ``mode`` is passed to ``write_table``: ``parquet`` writes ``{destination}/{table}``.
+    ``mode`` is passed to ``write_table``: ``parquet`` writes ``{destination}/{table}``, ``catalog``
+    the catalog tables ``{destination}_{table}``.
     The summary counts the rows written, read back from the destination.
     """
     from kwhouse.sources.warehouse import write_table
@@ -343,9 +358,11 @@ def export_tables(spark: SparkSession, warehouse_root: str, destination: str, mo
         df = wh.read(table)
         if df is None:
             continue
-        target = f"{destination.rstrip('/')}/{table}" if mode == "parquet" else destination
+        targets = {"parquet": f"{destination.rstrip('/')}/{table}", "catalog": f"{destination}_{table}"}
+        target = targets.get(mode, destination)
         write_table(df, table, target, mode=mode)
-        written = spark.read.parquet(target) if mode == "parquet" else wh.read(table)
+        readers = {"parquet": spark.read.parquet, "catalog": spark.table}
+        written = readers[mode](target) if mode in readers else Warehouse(spark, destination).read(table)
         summary.append(
             written.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(table).alias("table"), F.lit(",".join(keys)).alias("upsert_key"), "rows"

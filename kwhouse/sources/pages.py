@@ -49,7 +49,7 @@ def envelope_schema(record: T.StructType) -> T.StructType:
     )
 
 
-def _follow(transport: Transport, feed: str, tenant: str, params: dict, max_pages: int | None) -> Iterator[tuple]:
+def _follow(transport: Transport, feed: str, tenant: str, params: dict) -> Iterator[tuple]:
     cursor: str | None = None if feed in NO_FIRST_CURSOR else "null"
     page_no = 0
     while True:
@@ -61,15 +61,12 @@ def _follow(transport: Transport, feed: str, tenant: str, params: dict, max_page
             return
         if feed in STOP_ON_EMPTY and not response.get("data"):
             return
-        if max_pages is not None and page_no >= max_pages:
-            return
         cursor = nxt
 
 
 def fetch_pages(
     requests: DataFrame,
     transport: Transport,
-    max_pages: int | None = None,
     parallelism: int | None = None,
 ) -> DataFrame:
     """One row per fetched page: ``feed, source_system, page_no, cursor, body`` (JSON text).
@@ -84,7 +81,7 @@ def fetch_pages(
         for pdf in batches:
             for rec in pdf.itertuples(index=False):
                 params = json.loads(rec.params) if has_params and rec.params else {}
-                out = list(_follow(transport, rec.feed, rec.source_system, params, max_pages))
+                out = list(_follow(transport, rec.feed, rec.source_system, params))
                 yield pd.DataFrame(out, columns=[f.name for f in PAGE_ROWS.fields])
 
     n = parallelism or requests.sparkSession.sparkContext.defaultParallelism

@@ -133,11 +133,18 @@ class Warehouse:
         current.update(staged)
         body = json.dumps({"tables": current, "parent": base}, sort_keys=True)
         fs = self._fs()
-        out = fs.create(self._path(f"{self.root}/_commits/{base + 1:010d}.json"), False)
+        draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.tmp")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        # a commit appears whole or not at all, and never over another one
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration())
+        options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        commit = self._path(f"{self.root}/_commits/{base + 1:010d}.json")
+        files.rename(fs.makeQualified(draft), fs.makeQualified(commit), options)
         return base + 1
 
 

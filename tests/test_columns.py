@@ -97,3 +97,22 @@ def test_allocate_energy(spark):
     df = spark.createDataFrame([(4.0, 30.0, 1), (None, 30.0, 1), (None, 30.0, 2), (None, None, 1)], "m double, t double, n long")
     got = [r["e"] for r in df.select(K.allocate_energy("m", "t", "n").alias("e")).collect()]
     assert got == [4.0, 30.0, 0.0, None]
+
+
+def test_wall_clocks_ignore_the_session_time_zone(spark):
+    from kwhouse.functions import columns as C
+    from kwhouse.operators.intervals import split_by_day
+
+    # the clocks of Warsaw skip from 02:00 to 03:00 on this day
+    rows = spark.createDataFrame([(1, "2024-03-31T02:30:00+02:00", "2024-04-01T01:15:00+02:00")], "session_id long, a string, b string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for name in ("UTC", "Europe/Warsaw"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            walls = rows.select("session_id", C.wall_clock("a").alias("a"), C.wall_clock("b").alias("b"))
+            days = split_by_day(walls, "a", "b").withColumn("hour", C.hour_label("a")).withColumn("day", C.day_label("a"))
+            found.append([tuple(r) for r in days.select("n", "total_duration_min", "hour", "day").orderBy("n").collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1] == [(1, 1290.0, "02:00", "2024-03-31"), (2, 75.0, "02:00", "2024-03-31")]

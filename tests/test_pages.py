@@ -48,8 +48,6 @@ def test_chains_follow_cursors_and_stop(spark):
         ("locations", 0, "null"), ("locations", 1, "l2"),
         ("partners", 0, "null"), ("partners", 1, "c2"), ("partners", 2, "c3"),
     ]
-    capped = fetch_pages(requests(spark, ["partners"]), Pages(CHAIN), max_pages=1)
-    assert capped.count() == 1
 
 
 def test_decode_keeps_arrival_positions(spark):

@@ -95,15 +95,6 @@ def test_multi_month_session_is_multi_day(spark):
     assert B.session_day_rows(versions).count() == 32
 
 
-def test_max_days_fails_on_long_span(spark):
-    raw = feed(spark, "charging_sessions", [
-        {"id": 1, "startedAt": "2024-01-01T10:00:00Z", "stoppedAt": "2025-01-01T10:00:00Z", "lastUpdatedAt": "2025-01-01T10:00:00Z"},
-    ])
-    versions = B.session_versions(raw, systems(spark))
-    with pytest.raises(Exception, match="allowed days"):
-        B.session_day_rows(versions, max_days=60).collect()
-
-
 def test_open_session_and_mixed_offsets(spark):
     raw = feed(spark, "charging_sessions", [
         {"id": 1, "startedAt": "2024-03-01T23:30:00-03:00", "stoppedAt": "2024-03-02T04:30:00+01:00",

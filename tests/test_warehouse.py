@@ -54,3 +54,39 @@ def test_write_table_parquet_and_catalog(spark):
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     assert any("Bucket Columns" in r[0] and "source_id" in r[1] for r in detail)
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_runs_without_rows_change_nothing(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kwhouse-wh-"))
+    order = ["source_system_id", "source_id"]
+    none = spark.createDataFrame([], SCHEMA)
+    wh.commit({"socket_downtime": stage_banded_upsert(spark, wh, "socket_downtime", none, id_order=order)})
+    assert wh.read("socket_downtime").count() == 0 and "id" in wh.read("socket_downtime").columns
+    one = spark.createDataFrame([(1, 1, None, "a")], SCHEMA)
+    wh.commit({"socket_downtime": stage_banded_upsert(spark, wh, "socket_downtime", one, id_order=order)})
+    filled = wh.entry("socket_downtime")
+    assert stage_banded_upsert(spark, wh, "socket_downtime", none, id_order=order) == filled
+    assert [r["note"] for r in wh.read("socket_downtime").collect()] == ["a"]
+
+
+def test_a_half_written_commit_is_never_read(spark):
+    from pathlib import Path
+
+    root = tempfile.mkdtemp(prefix="kwhouse-wh-")
+    wh = Warehouse(spark, root)
+    wh.commit({"a": spark.createDataFrame([(1,)], "x long")})
+    (Path(root) / "_commits" / "left-by-a-crash.tmp").write_text('{"tab')
+    assert wh.version() == 1 and wh.read("a").count() == 1
+
+
+def test_records_of_an_unknown_tenant_fail_the_run(spark):
+    import pytest
+
+    from kwhouse.plans.pipelines import records_after, resume_points
+
+    systems = spark.createDataFrame([(1, "A")], "id long, source_name string")
+    feed = spark.createDataFrame([(1, "A", "2024-05-01T00:00:00Z"), (2, "B", None)], "id long, source_system string, lastUpdatedAt string")
+    resume = resume_points(None, "last_update_date", systems)
+    assert records_after(feed.where("id = 1"), systems, resume).count() == 1
+    with pytest.raises(Exception, match="unknown source system: B"):
+        records_after(feed, systems, resume).collect()
