@@ -267,6 +267,16 @@ def load_sessions(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
     return upsert_sessions(spark, records_after(f.read("charging_sessions"), systems, resume), f, wh)
 
 
+def newly_reported(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` without outages that are stored already under another id: same socket, start and end."""
+    same = ["source_system_id", "socket_id", "start_date", "end_date"]
+    old = stored.select(F.col("source_id").alias("_other"), *[F.col(c).alias(f"_{c}") for c in same])
+    match = F.col("source_id") != F.col("_other")
+    for c in same:
+        match &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return rows.join(old, match, "left_anti")
+
+
 def load_downtime(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
     """Incremental load of ``socket_downtime``; the resume point comes from stored outage starts."""
     f = Feeds(spark, feeds_base)
@@ -276,6 +286,8 @@ def load_downtime(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
     resume = resume_points(stored, "start_date", systems)
     batch_feed = records_after(f.read("downtime_events"), systems, resume)
     rows = B.build_downtime(batch_feed, systems, key_map(wh.read("ev_charger_socket"), spark))
+    if stored is not None:
+        rows = newly_reported(rows, stored)
     return _publish_banded(spark, wh, "socket_downtime", rows, id_order=ID_ORDER)
 
 

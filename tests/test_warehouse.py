@@ -90,3 +90,13 @@ def test_records_of_an_unknown_tenant_fail_the_run(spark):
     assert records_after(feed.where("id = 1"), systems, resume).count() == 1
     with pytest.raises(Exception, match="unknown source system: B"):
         records_after(feed, systems, resume).collect()
+
+
+def test_outages_reported_again_are_not_stored_twice(spark):
+    from kwhouse.plans.pipelines import newly_reported
+
+    schema = "source_id long, source_system_id long, socket_id long, start_date string, end_date string"
+    stored = spark.createDataFrame([(1, 1, 7, "a", None), (2, 1, 7, "a", "b")], schema)
+    batch = [(1, 1, 7, "a", None), (5, 1, 7, "a", None), (6, 1, 7, "a", "b"), (7, 1, 7, "a", "c"), (8, 2, 7, "a", "b")]
+    kept = newly_reported(spark.createDataFrame(batch, schema), stored).collect()
+    assert sorted(r["source_id"] for r in kept) == [1, 7, 8]
