@@ -217,7 +217,9 @@ def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: War
     """
     systems = f.read("source_systems")
     had_sessions = wh.entry("ev_charger_session") is not None
-    versions = B.session_versions(feed_rows, systems)
+    checkpoint_root(spark)
+    # the session rows, their day rows and the choice of readings all start from here: read the feed once
+    versions = B.session_versions(feed_rows, systems).checkpoint(eager=True)
     sessions = B.build_sessions(
         versions, f.read("status_codes"), key_map(wh.read("ev_charger_socket"), spark),
         key_map(wh.read("authorizations_history"), spark),
@@ -226,14 +228,14 @@ def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: War
         spark, wh, "ev_charger_session", sessions, id_order=ID_ORDER, guard="last_update_date"
     )
     # the touched bands hold every session of this batch with its warehouse id
-    touched = sorted(r[0] for r in sessions.select(key_band(*BANDS["ev_charger_session"])).distinct().collect())
+    touched = sorted(r[0] for r in versions.select(key_band("source_system_id", "id")).distinct().collect())
     if had_sessions and not touched:
         return wh.read("ev_charger_session")
     written = wh.read_entry(session_entry, touched)
     if had_sessions:
         # day rows follow the version that won the upsert only
-        won = sessions.select(
-            F.col("source_id").alias("_wid"), F.col("source_system_id").alias("_wtid"),
+        won = versions.select(
+            F.col("id").alias("_wid"), F.col("source_system_id").alias("_wtid"),
             F.col("last_update_date").alias("_wstamp"),
         )
         kept = written.join(
