@@ -505,8 +505,8 @@ def build_session_days(
 # ---------------------------------------------------------------- downtime
 
 
-def build_downtime(raw: DataFrame, systems: DataFrame, socket_ids: DataFrame) -> DataFrame:
-    """Distinct outages of known sockets with their length in minutes and seconds.
+def distinct_outages(raw: DataFrame, systems: DataFrame, socket_ids: DataFrame) -> DataFrame:
+    """Outage records of known sockets, each outage once, with instants ``start_date`` and ``end_date``.
 
     Keeps ``type == 'downtime'``, resolves the socket (dropping unknown ones), keeps the first
     arrival per ``(socket, start text, end text)`` and then the last arrival per outage id.
@@ -516,15 +516,18 @@ def build_downtime(raw: DataFrame, systems: DataFrame, socket_ids: DataFrame) ->
     known = resolve_required(outages, socket_ids, _scoped("evseId"), out="socket_id")
     distinct = dedupe_intervals(known, ("socket_id", "startedAt", "endedAt"))
     latest = last_arrival(distinct, ("id", "source_system_id"))
-    start = parse_instant("startedAt")
-    end = parse_instant("endedAt")
-    seconds = duration(start, end, "seconds")
-    return latest.select(
+    return latest.withColumn("start_date", parse_instant("startedAt")).withColumn("end_date", parse_instant("endedAt"))
+
+
+def build_downtime(raw: DataFrame, systems: DataFrame, socket_ids: DataFrame) -> DataFrame:
+    """The outages of ``distinct_outages`` with their length in minutes and seconds."""
+    seconds = duration("start_date", "end_date", "seconds")
+    return distinct_outages(raw, systems, socket_ids).select(
         F.col("id").alias("source_id"),
         "source_system_id",
         "socket_id",
-        start.alias("start_date"),
-        end.alias("end_date"),
+        "start_date",
+        "end_date",
         (seconds / F.lit(60.0)).alias("total_downtime_minutes"),
         seconds.alias("total_downtime_seconds"),
     )
