@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from kwhouse.functions import parse_instant
 from kwhouse.operators.merge import split_loadable, upsert
-from kwhouse.operators.relational import duplicate_rows
+from kwhouse.operators.relational import duplicate_rows, union_batches
 from kwhouse.plans import builders as B
 from kwhouse.runtime import checkpoint_root
 from kwhouse.schemas import UPSERT_KEYS
 from kwhouse.sources.feeds import Feeds
+from kwhouse.sources.pages import update_requests
 from kwhouse.sources.warehouse import Warehouse
 
 INITIAL_LOAD = "2022-01-01T00:00:00Z"  # first-load date, an instant in UTC
@@ -74,6 +75,23 @@ def records_after(feed: DataFrame, systems: DataFrame, resume: DataFrame, stamp:
     return joined.where(newer).drop("_tenant", "_tid", "resume_at")
 
 
+# Incremental feeds, with the table and column that tell how far each tenant is loaded.
+PROGRESS = {
+    "authorizations": ("authorizations_history", "last_update_date"),
+    "charging_sessions": ("ev_charger_session", "last_update_date"),
+    "downtime_events": ("socket_downtime", "start_date"),
+}
+
+
+def next_requests(spark: SparkSession, systems: DataFrame, warehouse_root: str) -> DataFrame:
+    """What to ask the vendor's API next, per incremental feed and tenant: changes since its resume point."""
+    wh = Warehouse(spark, warehouse_root)
+    return union_batches([
+        update_requests(feed, resume_points(wh.read(table), column, systems), systems)
+        for feed, (table, column) in PROGRESS.items()
+    ])
+
+
 def _publish(wh: Warehouse, table: str, batch: DataFrame, **kw) -> DataFrame:
     merged = upsert(wh.read(table), batch, UPSERT_KEYS[table], **kw)
     wh.commit({table: merged})

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import types as T
 
-from kwhouse.sources.pages import decode_children, decode_pages, fetch_children, fetch_pages
+from kwhouse.plans.pipelines import next_requests
+from kwhouse.plans.tables import partners_table
+from kwhouse.sources.pages import decode_children, decode_pages, fetch_children, fetch_pages, land_pages, update_requests
+from tests.rows import systems
 
 RECORD = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 
@@ -81,3 +85,23 @@ def test_request_parameters_reach_the_transport(spark):
     rows = decode_pages(fetch_pages(reqs, Recorder()), RECORD).collect()
     seen = [json.loads(r["name"]) for r in rows]
     assert seen == [{"filter[lastUpdatedAfter]": "2024-06-01T00:00:00Z"}]
+
+
+def test_fetched_pages_feed_the_builders(spark, tmp_path):
+    base = str(tmp_path)
+    systems(spark, ("A",)).write.parquet(f"{base}/source_systems.parquet")
+    land_pages(fetch_pages(requests(spark, ["partners"]), Pages(CHAIN)), base)
+    assert sorted((r["source_id"], r["name"]) for r in partners_table(spark, base).collect()) == [
+        (1, "a"), (2, "b"), (3, "c"),
+    ]
+
+
+def test_next_requests_start_at_the_resume_points(spark, tmp_path):
+    tenants = systems(spark, ("A", "B"))
+    at = dt.datetime(2024, 6, 1, 12, 30, tzinfo=dt.timezone.utc)
+    resume = spark.createDataFrame([(2, at)], "source_system_id long, resume_at timestamp")
+    (row,) = update_requests("charging_sessions", resume, tenants).collect()
+    assert (row["feed"], row["source_system"]) == ("charging_sessions", "B")
+    assert json.loads(row["params"]) == {"filter[lastUpdatedAfter]": "2024-06-01T12:30:00.000000Z"}
+    first = next_requests(spark, tenants, str(tmp_path / "empty")).collect()
+    assert len(first) == 6 and all("2022-01-01T00:00:00.000000Z" in r["params"] for r in first)
