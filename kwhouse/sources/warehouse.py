@@ -25,6 +25,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: dict[str, str | dict | None] = {}  # entries as first read since the last commit
 
     # -- file system access through the session's Hadoop configuration
     def _path(self, p: str):
@@ -75,7 +76,7 @@ class Warehouse:
         For a banded table, ``bands`` limits the read to those bands (None reads all); a
         request for bands that do not exist yet gives None.
         """
-        entry = self.snapshot().get(table)
+        entry = self.entry(table)
         if entry is None:
             return None
         if isinstance(entry, str):
@@ -83,7 +84,10 @@ class Warehouse:
         return self.read_entry(entry, bands)
 
     def entry(self, table: str) -> str | dict | None:
-        return self.snapshot().get(table)
+        """The table's entry at the latest commit; ``commit`` checks that it still holds."""
+        entry = self.snapshot().get(table)
+        self._seen.setdefault(table, entry)
+        return entry
 
     def read_entry(self, entry: dict, bands: list[str] | None = None) -> DataFrame | None:
         """Rows of a banded entry (published or only staged), optionally of some bands."""
@@ -125,11 +129,15 @@ class Warehouse:
         """Publish new versions of several tables together.
 
         Values are frames (written now), folders returned by ``stage`` or entries returned by
-        ``stage_bands``.
+        ``stage_bands``. Fails, and publishes nothing, if another job has published one of the tables
+        since this object first read it: its rows would be lost.
         """
+        staged = {name: v if isinstance(v, (str, dict)) else self.stage(name, v) for name, v in tables.items()}
         base = self.version()
         current = self.snapshot()
-        staged = {name: v if isinstance(v, (str, dict)) else self.stage(name, v) for name, v in tables.items()}
+        changed = sorted(t for t in staged if t in self._seen and self._seen[t] != current.get(t))
+        if changed:
+            raise RuntimeError(f"published by another job since they were read: {', '.join(changed)}")
         current.update(staged)
         body = json.dumps({"tables": current, "parent": base}, sort_keys=True)
         fs = self._fs()
@@ -145,6 +153,7 @@ class Warehouse:
         options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
         commit = self._path(f"{self.root}/_commits/{base + 1:010d}.json")
         files.rename(fs.makeQualified(draft), fs.makeQualified(commit), options)
+        self._seen.clear()
         return base + 1
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from kwhouse.plans.pipelines import stage_banded_upsert
 from kwhouse.sources.warehouse import Warehouse
 
@@ -100,3 +102,18 @@ def test_outages_reported_again_are_not_stored_twice(spark):
     batch = [(1, 1, 7, "a", None), (5, 1, 7, "a", None), (6, 1, 7, "a", "b"), (7, 1, 7, "a", "c"), (8, 2, 7, "a", "b")]
     kept = newly_reported(spark.createDataFrame(batch, schema), stored).collect()
     assert sorted(r["source_id"] for r in kept) == [1, 7, 8]
+
+
+def test_a_commit_does_not_undo_another_job(spark, tmp_path):
+    mine, other = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
+    mine.commit({"partners": spark.range(1), "users": spark.range(1)})
+    merged = mine.read("partners").union(spark.range(5, 6))
+    other.commit({"users": spark.range(3)})
+    mine.commit({"partners": merged})  # another table: both stay
+    assert (mine.read("partners").count(), mine.read("users").count()) == (2, 3)
+
+    merged = mine.read("partners").union(spark.range(6, 7))
+    other.commit({"partners": spark.range(9)})
+    with pytest.raises(RuntimeError, match="partners"):
+        mine.commit({"partners": merged})
+    assert other.read("partners").count() == 9
