@@ -17,6 +17,9 @@ from kwhouse.sources.feeds import Feeds
 from kwhouse.sources.warehouse import Warehouse
 
 
+FILES_PER_BATCH = 1000  # bounds a micro-batch when a stream starts on a long history
+
+
 def _run(
     spark: SparkSession,
     feed: str,
@@ -44,20 +47,19 @@ def stream_session_loads(
     feeds_base: str,
     warehouse_root: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream landed session files from ``source`` into ``ev_charger_session`` and its daily split.
 
     Readings and dictionaries are static tables from ``feeds_base``. Returns the session table.
     """
     f = Feeds(spark, feeds_base)
-    wh = Warehouse(spark, warehouse_root)
 
     def handle(batch: DataFrame) -> None:
-        upsert_sessions(spark, batch, f, wh)
+        upsert_sessions(spark, batch, f, Warehouse(spark, warehouse_root))
 
     _run(spark, "charging_sessions", source, checkpoint, handle, max_files_per_trigger)
-    return wh.read("ev_charger_session")
+    return Warehouse(spark, warehouse_root).read("ev_charger_session")
 
 
 def stream_authorization_loads(
@@ -66,17 +68,16 @@ def stream_authorization_loads(
     feeds_base: str,
     warehouse_root: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream landed authorization files from ``source`` into ``authorizations_history``."""
     f = Feeds(spark, feeds_base)
-    wh = Warehouse(spark, warehouse_root)
 
     def handle(batch: DataFrame) -> None:
-        upsert_authorizations(spark, batch, f, wh)
+        upsert_authorizations(spark, batch, f, Warehouse(spark, warehouse_root))
 
     _run(spark, "authorizations", source, checkpoint, handle, max_files_per_trigger)
-    return wh.read("authorizations_history")
+    return Warehouse(spark, warehouse_root).read("authorizations_history")
 
 
 def _landed(base: str, feed: str) -> str:
