@@ -102,10 +102,11 @@ class Warehouse:
 
         Returns the table's next entry: the written bands point at the new folder and every
         other band keeps its folder, so only touched bands are rewritten. The entry also keeps
-        the table's greatest id, so new ids never need a scan of untouched bands.
+        the table's greatest id, so new ids never need a scan of untouched bands. Rows are gathered
+        by band before writing: a small band is one file, a large one several of even size.
         """
         folder = f"{table}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(band_col).parquet(f"{self.root}/{folder}")
+        df.hint("rebalance", band_col).write.mode("errorifexists").partitionBy(band_col).parquet(f"{self.root}/{folder}")
         previous = self.entry(table)
         current = dict(previous["bands"]) if isinstance(previous, dict) else {}
         current.update({b: f"{folder}/{band_col}={b}" for b in bands})
@@ -121,10 +122,6 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
         return folder
 
-    def read_staged(self, folder: str) -> DataFrame:
-        """A staged, not yet published version."""
-        return self.spark.read.parquet(f"{self.root}/{folder}")
-
     def commit(self, tables: Mapping[str, DataFrame | str]) -> int:
         """Publish new versions of several tables together.
 
