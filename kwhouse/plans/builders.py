@@ -367,10 +367,10 @@ def normalize_sessions(raw: DataFrame) -> DataFrame:
     return normalize(raw, SESSION_DROP, SESSION_RENAME)
 
 
-def session_versions(raw: DataFrame, systems: DataFrame) -> DataFrame:
-    """Latest version of each session with both clocks parsed; sessions without a start are dropped.
+def session_versions(raw: DataFrame, systems: DataFrame, started_only: bool = True) -> DataFrame:
+    """Latest version of each session with both clocks parsed; sessions without a usable start are dropped.
 
-    Adds ``start_instant``, ``stop_instant``, ``start_wall``, ``stop_wall`` and
+    With ``started_only=False`` they stay, with a null ``start_wall``. Adds ``start_instant``, ``stop_instant``, ``start_wall``, ``stop_wall`` and
     ``last_update_date``; keeps the tenant name for joins with other feeds.
     """
     stamped = raw.withColumn("last_update_date", parse_instant("lastUpdatedAt"))
@@ -380,9 +380,9 @@ def session_versions(raw: DataFrame, systems: DataFrame) -> DataFrame:
         .withColumn("stop_instant", parse_instant("stoppedAt"))
         .withColumn("start_wall", wall_clock("startedAt"))
         .withColumn("stop_wall", wall_clock("stoppedAt"))
-        .where(F.col("start_instant").isNotNull() & F.col("start_wall").isNotNull())
+        .withColumn("start_wall", F.when(F.col("start_instant").isNotNull(), F.col("start_wall")))
     )
-    return tag_source_system(parsed, systems)
+    return tag_source_system(parsed.where(F.col("start_wall").isNotNull()) if started_only else parsed, systems)
 
 
 def build_sessions(

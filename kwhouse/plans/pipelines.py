@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kwhouse.functions import parse_instant
 from kwhouse.operators.merge import split_loadable, upsert
-from kwhouse.operators.relational import duplicate_rows, union_batches
+from kwhouse.operators.relational import duplicate_rows, restrict_to_keys, union_batches
 from kwhouse.plans import builders as B
 from kwhouse.runtime import checkpoint_root
 from kwhouse.schemas import UPSERT_KEYS
@@ -204,7 +204,6 @@ def _publish_banded(spark: SparkSession, wh: Warehouse, table: str, batch: DataF
     return wh.read(table)
 
 
-
 def upsert_authorizations(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: Warehouse) -> DataFrame:
     """Build authorization rows from ``feed_rows`` (latest version per key) and upsert them.
 
@@ -226,9 +225,21 @@ def load_authorizations(spark: SparkSession, feeds_base: str, warehouse_root: st
     return upsert_authorizations(spark, records_after(f.read("authorizations"), systems, resume), f, wh)
 
 
-def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: Warehouse) -> DataFrame:
+def stored_sessions(wh: Warehouse) -> DataFrame | None:
+    """The session table without the rows that only remember a newest version without a usable start."""
+    table = wh.read("ev_charger_session")
+    return table if table is None else table.where(F.col("start_date").isNotNull())
+
+
+def upsert_sessions(
+    spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: Warehouse, started_only: bool = True
+) -> DataFrame:
     """Upsert sessions from ``feed_rows`` and then their day rows, published in one commit.
 
+    A newest version without a usable start is skipped, so an older one stays stored. With
+    ``started_only=False`` it replaces the older one by a row without ``start_date``, which
+    ``stored_sessions`` leaves out; a version older than that stays out as well.
+
     The session table is staged first and the day rows read the staged session ids; both
     versions are then published together, so a failure leaves the warehouse unchanged and
     the resume point (read from the published session table) advances only with both.
@@ -237,10 +248,14 @@ def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: War
     had_sessions = wh.entry("ev_charger_session") is not None
     checkpoint_root(spark)
     # the session rows, their day rows and the choice of readings all start from here: read the feed once
-    versions = B.session_versions(feed_rows, systems).checkpoint(eager=True)
+    versions = B.session_versions(feed_rows, systems, started_only).checkpoint(eager=True)
+    # a small batch needs few keys of the long history
+    used = versions.select(F.col("authorizationId").alias("_used"), F.col("source_system_id").alias("_tenant")).distinct()
+    authorizations = restrict_to_keys(
+        key_map(wh.read("authorizations_history"), spark), used, {"source_id": "_used", "source_system_id": "_tenant"}
+    )
     sessions = B.build_sessions(
-        versions, f.read("status_codes"), key_map(wh.read("ev_charger_socket"), spark),
-        key_map(wh.read("authorizations_history"), spark),
+        versions, f.read("status_codes"), key_map(wh.read("ev_charger_socket"), spark), authorizations
     )
     session_entry = stage_banded_upsert(
         spark, wh, "ev_charger_session", sessions, id_order=ID_ORDER, guard="last_update_date"
@@ -248,8 +263,9 @@ def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: War
     # the touched bands hold every session of this batch with its warehouse id
     touched = sorted(r[0] for r in versions.select(key_band("source_system_id", "id")).distinct().collect())
     if had_sessions and not touched:
-        return wh.read("ev_charger_session")
+        return stored_sessions(wh)
     written = wh.read_entry(session_entry, touched)
+    versions = versions.where(F.col("start_wall").isNotNull())
     if had_sessions:
         # day rows follow the version that won the upsert only
         won = versions.select(
@@ -275,7 +291,7 @@ def upsert_sessions(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: War
         spark, wh, "ev_charger_session_daily", days, id_order=("session_serial_id", "sub_session_id")
     )
     wh.commit({"ev_charger_session": session_entry, "ev_charger_session_daily": days_entry})
-    return wh.read("ev_charger_session")
+    return stored_sessions(wh)
 
 
 def load_sessions(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
@@ -387,7 +403,7 @@ def export_tables(spark: SparkSession, warehouse_root: str, destination: str, mo
     wh = Warehouse(spark, warehouse_root)
     summary = []
     for table, keys in UPSERT_KEYS.items():
-        df = wh.read(table)
+        df = stored_sessions(wh) if table == "ev_charger_session" else wh.read(table)
         if df is None:
             continue
         targets = {"parquet": f"{destination.rstrip('/')}/{table}", "catalog": f"{destination}_{table}"}

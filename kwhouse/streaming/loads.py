@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kwhouse.plans.pipelines import upsert_authorizations, upsert_sessions
+from kwhouse.plans.pipelines import stored_sessions, upsert_authorizations, upsert_sessions
 from kwhouse.schemas import FEEDS
 from kwhouse.sources.feeds import Feeds
 from kwhouse.sources.warehouse import Warehouse
@@ -51,15 +51,16 @@ def stream_session_loads(
 ) -> DataFrame:
     """Stream landed session files from ``source`` into ``ev_charger_session`` and its daily split.
 
-    Readings and dictionaries are static tables from ``feeds_base``. Returns the session table.
+    Readings and dictionaries are static tables from ``feeds_base``. Returns the sessions whose newest
+    version has a usable start, however the feed was cut into batches.
     """
     f = Feeds(spark, feeds_base)
 
     def handle(batch: DataFrame) -> None:
-        upsert_sessions(spark, batch, f, Warehouse(spark, warehouse_root))
+        upsert_sessions(spark, batch, f, Warehouse(spark, warehouse_root), started_only=False)
 
     _run(spark, "charging_sessions", source, checkpoint, handle, max_files_per_trigger)
-    return Warehouse(spark, warehouse_root).read("ev_charger_session")
+    return stored_sessions(Warehouse(spark, warehouse_root))
 
 
 def stream_authorization_loads(

@@ -117,12 +117,18 @@ def test_stream_restart_matches_batch(spark, base):
     assert snapshot(final, ["id"]) == snapshot(tables.authorizations_table(spark, base))
 
 
-def test_stream_sessions_in_several_batches(spark, base):
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_stream_sessions_in_several_batches_with_a_restart(spark, data_root, table_set):
+    base = str(data_root / table_set)
     folder = Path(tempfile.mkdtemp(prefix="kwhouse-stream-"))
     source = _split_copy(base, "charging_sessions", 3, folder)
+    last = folder / "last.parquet"
+    shutil.move(source / "part-002.parquet", last)
     root = tempfile.mkdtemp(prefix="kwhouse-wh-")
     for step in ("partners", "users", "inventory", "authorizations"):
         P.LOADS[step](spark, base, root)
+    stream_session_loads(spark, str(source), base, root, str(folder / "checkpoint"), max_files_per_trigger=1)
+    shutil.move(last, source / "part-002.parquet")
     final = stream_session_loads(spark, str(source), base, root, str(folder / "checkpoint"), max_files_per_trigger=1)
     assert snapshot(final, ["id"]) == snapshot(tables.sessions_table(spark, base))
     days = Warehouse(spark, root).read("ev_charger_session_daily")
