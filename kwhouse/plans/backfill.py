@@ -78,6 +78,17 @@ def run_resume_points(
     return per_day.select("source_system", "run", F.coalesce(back, first).alias("resume_at"))
 
 
+def with_outcome(
+    feed: DataFrame, stamp: str = "lastUpdatedAt", lookback_days: int = LOOKBACK_DAYS, initial: str = INITIAL_LOAD
+) -> DataFrame:
+    """Records with a readable ``stamp`` (as ``_stamp``), and whether the daily runs load them (``_loaded``)."""
+    stamped = feed.withColumn("_stamp", parse_instant(stamp))
+    first_day = first_landing_day(stamped)
+    runs = run_resume_points(stamped, lookback_days, initial, first_day)
+    seen = with_runs(stamped, first_day).join(F.broadcast(runs), ["source_system", "run"], "inner")
+    return seen.where(F.col("_stamp").isNotNull()).withColumn("_loaded", F.col("_stamp") > F.col("resume_at"))
+
+
 def replay_daily_runs(
     feed: DataFrame,
     systems: DataFrame,
@@ -89,19 +100,33 @@ def replay_daily_runs(
 
     Returns ``source_id``, ``source_system_id``, ``status`` and ``last_update_date``.
     """
-    stamped = feed.withColumn("_stamp", parse_instant(stamp))
-    first_day = first_landing_day(stamped)
-    runs = run_resume_points(stamped, lookback_days, initial, first_day)
-    loaded = with_runs(stamped, first_day).join(F.broadcast(runs), ["source_system", "run"], "inner").where(
-        F.col("_stamp") > F.col("resume_at")
-    )
+    loaded = with_outcome(feed, stamp, lookback_days, initial).where("_loaded")
     stored = latest_per_key(loaded, ("id", "source_system"), "_stamp")
     return tag_source_system(stored, systems).select(
         F.col("id").alias("source_id"), "source_system_id", "status", F.col("_stamp").alias("last_update_date")
     )
 
 
-def session_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """Session rows stored after replaying the whole landed session feed as daily runs."""
+def stored_and_newest(feed: DataFrame, systems: DataFrame) -> DataFrame:
+    """Each record's newest version beside the one that daily runs have stored in the end.
+
+    ``missed`` says that the newest version was never loaded; a record of which no version was loaded has
+    null in the ``stored_*`` columns.
+    """
+    newest = tag_source_system(latest_per_key(with_outcome(feed), ("id", "source_system"), "_stamp"), systems)
+    newest = newest.select(
+        F.col("id").alias("source_id"), "source_system_id", F.col("status").alias("newest_status"),
+        F.col("_stamp").alias("newest_update_date"), (~F.col("_loaded")).alias("missed"),
+    )
+    stored = replay_daily_runs(feed, systems).select(
+        F.col("source_id").alias("_id"), F.col("source_system_id").alias("_tenant"),
+        F.col("status").alias("stored_status"), F.col("last_update_date").alias("stored_update_date"),
+    )
+    same = F.col("source_id").eqNullSafe(F.col("_id")) & (F.col("source_system_id") == F.col("_tenant"))
+    return newest.join(stored, same, "left").drop("_id", "_tenant")
+
+
+def daily_load_replay(spark: SparkSession, base: str) -> DataFrame:
+    """What daily session loads would have stored by now, and which newest versions came too late for them."""
     f = Feeds(spark, base)
-    return replay_daily_runs(f.read("charging_sessions"), f.read("source_systems"))
+    return stored_and_newest(f.read("charging_sessions"), f.read("source_systems"))

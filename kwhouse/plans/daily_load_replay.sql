@@ -1,4 +1,4 @@
--- Session rows stored after replaying the session feed as daily incremental runs with a four-day lookback.
+-- Newest version of each session beside the one stored by daily incremental runs with a four-day lookback.
 WITH f AS (
   SELECT *, try_cast(lastUpdatedAt AS TIMESTAMPTZ) AS u, CAST(timezone('UTC', fetched_at) AS DATE) AS d
   FROM charging_sessions
@@ -15,13 +15,21 @@ runs AS (
                   TIMESTAMPTZ '2022-01-01 00:00:00+00') AS resume_at
   FROM per_day
 ),
-loaded AS (
-  SELECT r.* FROM r JOIN runs ON runs.source_system = r.source_system AND runs.run = r.run
-  WHERE r.u > runs.resume_at
+seen AS (
+  SELECT r.*, r.u > runs.resume_at AS loaded
+  FROM r JOIN runs ON runs.source_system = r.source_system AND runs.run = r.run
+  WHERE r.u IS NOT NULL
 ),
-latest AS (
-  SELECT * FROM loaded
+newest AS (
+  SELECT * FROM seen
+  QUALIFY row_number() OVER (PARTITION BY id, source_system ORDER BY u DESC, fetched_at DESC, page_no DESC, page_pos DESC) = 1
+),
+stored AS (
+  SELECT * FROM seen WHERE loaded
   QUALIFY row_number() OVER (PARTITION BY id, source_system ORDER BY u DESC, fetched_at DESC, page_no DESC, page_pos DESC) = 1
 )
-SELECT l.id AS source_id, t.id AS source_system_id, l.status, timezone('UTC', l.u) AS last_update_date
-FROM latest l JOIN source_systems t ON t.source_name = l.source_system
+SELECT n.id AS source_id, t.id AS source_system_id, n.status AS newest_status,
+       timezone('UTC', n.u) AS newest_update_date, NOT n.loaded AS missed,
+       s.status AS stored_status, timezone('UTC', s.u) AS stored_update_date
+FROM newest n JOIN source_systems t ON t.source_name = n.source_system
+LEFT JOIN stored s ON s.id IS NOT DISTINCT FROM n.id AND s.source_system = n.source_system

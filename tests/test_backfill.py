@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
-from kwhouse.plans.backfill import replay_daily_runs
+from kwhouse.plans.backfill import replay_daily_runs, stored_and_newest
 from kwhouse.sources.feeds import Feeds
 
 LOOKBACK = pd.Timedelta(days=4)
@@ -66,6 +66,10 @@ def test_late_version_beyond_lookback_is_missed(spark):
     ])
     out = {r["source_id"]: r["status"] for r in replay_daily_runs(raw, systems(spark)).collect()}
     assert out == {1: "v1", 2: "w1"}
+    both = {r["source_id"]: r for r in stored_and_newest(raw, systems(spark)).collect()}
+    assert [(r["stored_status"], r["newest_status"], r["missed"]) for r in (both[1], both[2])] == [
+        ("v1", "v2", True), ("w1", "w1", False),
+    ]
 
 
 def test_backfill_ignores_session_time_zone(spark, data_root):
