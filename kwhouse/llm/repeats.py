@@ -35,10 +35,10 @@ CHUNK = 2_000_000  # bytes parsed at a time
 ENTRIES = 1_000_000  # sent out at a time
 FIRST = -(1 << 63)
 
-#: A string or phrase: its key, a hash of its content, hashes of what lies before and after the trigger, its
+#: A string or phrase: its key, a second hash, of its whole content, hashes of what lies before and after the trigger, its
 #: document, and where it lies there.
 ENTRY = np.dtype(
-    [("key", "<u8"), ("content", "<u4"), ("before", "<u2"), ("after", "<u2")]
+    [("key", "<u8"), ("content", "<u8"), ("before", "<u2"), ("after", "<u2")]
     + [("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("count", "<i8")]
 )
 PLACES = ("doc", "text", "start", "count")
@@ -88,9 +88,12 @@ def parse(texts: list[bytes], docs: np.ndarray, marks: np.ndarray, length: int =
 
 
 def _earliest(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``entries`` by key, content and document, and whether an earlier document has the same content."""
-    entries = entries[np.lexsort((entries["doc"], entries["content"], entries["key"]))]
-    new = (entries["key"][1:] != entries["key"][:-1]) | (entries["content"][1:] != entries["content"][:-1])
+    """``entries`` by key, content and document, and whether an earlier document has the same content.
+
+    Frequent triggers have very many phrases, so these must agree in 64 bits of content and in their length too.
+    """
+    entries = entries[np.lexsort([entries[f] for f in ("doc", "count", "content", "key")])]
+    new = np.logical_or.reduce([entries[f][1:] != entries[f][:-1] for f in ("key", "content", "count")])
     heads = np.flatnonzero(np.concatenate([[True], new])[: len(entries)])
     least = np.repeat(entries["doc"][heads], np.diff(np.append(heads, len(entries))))
     return entries, entries["doc"] > least

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from kwhouse.llm import repeats
+from kwhouse.llm.hashing import GOLDEN, mixed
 
 
 def brute(rows: list, length: int) -> list:
@@ -47,3 +49,13 @@ def test_equals_brute_force(spark, monkeypatch, length, chunk):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_different_phrases_of_a_frequent_trigger_are_no_repeats():
+    rng = np.random.default_rng(1)
+    eights = rng.integers(0, 1 << 63, (2, 1_000_000), dtype=np.uint64)
+    trigger = eights[:, np.argmin(mixed(eights[0] * np.uint64(GOLDEN) + mixed(eights[1])))].tobytes()
+    texts = [trigger + rest.tobytes() for rest in rng.integers(97, 123, (300_000, 40), dtype=np.uint8)]  # made up
+    phrases = repeats.parse(texts, np.arange(len(texts)), np.zeros(len(texts), np.int64))
+    assert np.unique(phrases["key"], return_counts=True)[1].max() > 290_000
+    assert not repeats._earliest(phrases)[1].any()
