@@ -44,6 +44,11 @@ def test_copies_and_other_templates_keep_their_text():
     assert texts[6] == "A page of another kind"
 
 
+def test_text_after_a_self_closed_icon_stays():
+    html = "<article><p>a <svg class='i' d=\"x>y\" /> b</p><svg><path d='z'/><text>no</text></svg><p>c</p><SVG/><p>d</p></article>"
+    assert main_texts([html]) == ["a b\nc\nd"]
+
+
 def test_tree_matching_keeps_order():
     one, two = (Slot([parse(h)]) for h in ("<h1>a</h1><p>b</p><ul><li>c</ul>", "<ul><li>x</ul><h1>y</h1><p>z</p>"))
     assert match(one, two)[0] == 3  # the root, h1 and p; the list lies elsewhere
