@@ -4,12 +4,14 @@ Pages of one host come from the same template. Their element trees are aligned o
 a common tree, the wrapper, by simple tree matching: the best order-preserving match of children with
 equal labels. Elements whose text stays the same from page to page belong to the template. The content
 is the part of the wrapper that holds most of the text that varies; each page's text is what it has in
-that place, without adverts, menus, comments and the like inside it.
+that place, without adverts, menus, comments and the like inside it. Those are known by tag and name, unless
+they hold the article itself, as a form around the page or a class like "has-sidebar" does.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,28 +33,111 @@ ASIDE_NAMES = frozenset(
     " notification pager pagination popup promo promotion recommended related replies respond search share sharing sidebar"
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that hold other articles or readers' texts, which may be longer than the article.
+OTHERS = frozenset("comment comments disqus recommended related replies respond".split())
+OTHER_TAGS = frozenset("nav aside footer dialog".split())
 #: Page headers; one inside an article holds the article's title.
 HEADER = "header"
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dl ul ol".split())
-KEPT = frozenset("h1 p blockquote pre".split())
+ALWAYS = frozenset("h1 p blockquote pre".split())
+KEPT = ALWAYS | frozenset("h2 h3 h4 h5 h6 li dt dd td th caption figcaption".split())
+CODE = ("pre", "code")
 
 
-def is_aside(element: Element, in_article: bool) -> bool:
+STRAY = 0.01  # weight of short texts outside of paragraphs, lists and tables when prose is compared
+LONG = 80  # characters of a text that is prose in any element
+
+
+def is_aside(element: Element, in_article: bool, in_code: bool = False) -> bool:
+    """Whether tag or names say so; in code, the names of text-level elements are those of a highlighter."""
     if element.tag in ("html", "body", "main", "article"):
         return False
+    if in_code and element.tag not in BLOCK:
+        return element.tag in ASIDE_TAGS
     head = element.tag == HEADER or HEADER in element.names
     return element.tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(element.names) or (head and not in_article)
 
 
+class Region:
+    """A page, or an element in it that looks like an aside, without the regions inside it."""
+
+    __slots__ = ("element", "other", "outer", "prose", "titled")
+
+    def __init__(self, element: Element, outer: Region | None = None) -> None:
+        self.element, self.outer, self.titled = element, outer, False
+        self.other = element.tag in OTHER_TAGS or not OTHERS.isdisjoint(element.names)
+        self.prose: dict[int, float] = {}  # weight of each text outside of links, by hash
+
+    def chain(self) -> list[Region]:
+        """This region and those around it, without the page."""
+        return [self, *self.outer.chain()] if self.outer else []
+
+
+def survey(root: Element) -> tuple[list[Region], set[int]]:
+    """The regions of a page, itself first, and the elements that are no asides as they hold its main part or article."""
+    regions, mains = [Region(root)], []
+    articles: list[list] = []  # region, and whether there is a title inside
+
+    def walk(element: Element, region: Region, article: list | None, in_article: bool, in_code: bool, in_prose: bool) -> None:
+        for kid in element.kids:
+            if isinstance(kid, str):
+                text = " ".join(kid.split())
+                if text:
+                    region.prose[hash(text)] = len(text) * (1 if in_prose or len(text) >= LONG else STRAY)
+                continue
+            inner, around = region, article
+            if is_aside(kid, in_article, in_code):
+                inner = Region(kid, region)
+                regions.append(inner)
+            if kid.tag == "main":
+                mains.append(region)
+            elif kid.tag == "article" and article is None and OTHERS.isdisjoint(kid.names):
+                around = [region, False]
+                articles.append(around)
+            elif kid.tag == "h1":
+                for r in inner.chain():
+                    r.titled = True
+                if article:
+                    article[1] = True
+            if kid.tag != "a":
+                below = in_article or kid.tag in ("article", "main"), in_code or kid.tag in CODE
+                walk(kid, inner, around, *below, kid.tag in KEPT or (in_prose and kid.tag not in BLOCK))
+
+    walk(root, regions[0], None, False, False, False)
+    sure = [r for r, titled in articles if (titled or len(articles) == 1) and not any(o.other for o in r.chain())]
+    return regions, {id(r.element) for region in mains + sure for r in region.chain()}
+
+
+def differ(one: dict[int, float], two: dict[int, float]) -> bool:
+    """Whether two pages have different prose, and not the same article with another date, say."""
+    return sum(w for text, w in one.items() if text in two) < SHARE * max(sum(one.values()), sum(two.values()))
+
+
+def add_largest(regions: list[Region], shown: set[int], fixed: set[int]) -> None:
+    """Adds to ``shown`` a region that has more prose than all that is shown, and what lies around it."""
+    inside, best, most = 0.0, None, 0.0
+    for region in regions:
+        chain = region.chain()
+        prose = sum(w for text, w in region.prose.items() if text not in fixed)
+        if all(id(r.element) in shown for r in chain):
+            inside += prose
+        elif prose > most and all(r.titled or not r.other for r in chain):
+            best, most = chain, prose
+    if best and most > inside + (LONG if inside >= 1 and not best[0].titled else 0):  # a short note is no article
+        shown.update(id(r.element) for r in best)
+
+
 class Slot:
     """Elements with the same label below one parent: on one page, or on all pages aligned so far."""
 
     __slots__ = ("aside", "elements", "kids", "label", "pages", "size", "texts", "wrapper")
 
-    def __init__(self, elements: list[Element], in_article: bool = False) -> None:
+    def __init__(self, elements: list[Element], shown: Set[int] = frozenset(), in_article: bool = False) -> None:
         first = elements[0]
         self.label, self.elements = (first.tag, first.names), elements
-        self.aside = is_aside(first, in_article)
+        self.aside = int(is_aside(first, in_article))  # summed over pages; those that hold the article count against it
+        if self.aside and any(id(e) in shown for e in elements):
+            self.aside = -1
         in_article = in_article or first.tag in ("article", "main")
         below: dict[tuple, list[Element]] = {}
         texts: list[str] = []
@@ -67,7 +152,7 @@ class Slot:
                 waiting.extend(reversed(kid.kids))
         text = " ".join("".join(texts).split())
         self.size, self.texts, self.pages = len(text), Counter([hash(text)]), 1
-        self.kids = [Slot(same, in_article) for same in below.values()]
+        self.kids = [Slot(same, shown, in_article) for same in below.values()]
         self.wrapper: Slot = self
 
     def is_template(self) -> bool:
@@ -75,7 +160,7 @@ class Slot:
 
     def weight(self) -> float:
         """Characters of text, over all pages; those that don't vary count little."""
-        if self.aside:
+        if self.aside > 0:
             return 0.0
         return self.size * (FAINT if self.is_template() else 1.0) + sum(k.weight() for k in self.kids)
 
@@ -106,6 +191,7 @@ def align(wrapper: Slot, page: Slot) -> None:
         theirs.wrapper = ours
     matched = {id(theirs) for _, theirs in pairs}
     for ours, theirs in pairs:
+        ours.aside += theirs.aside
         ours.pages += 1
         ours.size += theirs.size
         ours.texts.update(theirs.texts)
@@ -133,8 +219,8 @@ def _slots(top: Slot) -> list[Slot]:
     return found
 
 
-def text_of(elements: list[Element], left_out: set[int], in_article: bool) -> str:
-    """The blocks of text in page order, one to a line."""
+def text_of(elements: list[Element], left_out: set[int], shown: set[int], in_article: bool) -> str:
+    """The blocks of text in page order, one to a line; asides only if they are ``shown``."""
     blocks, words = [], []
 
     def end() -> None:
@@ -143,21 +229,21 @@ def text_of(elements: list[Element], left_out: set[int], in_article: bool) -> st
             blocks.append(text)
         words.clear()
 
-    def walk(element: Element, in_article: bool) -> None:
+    def walk(element: Element, in_article: bool, in_code: bool) -> None:
         for kid in element.kids:
             if isinstance(kid, str):
                 words.append(kid)
             elif kid.tag == "br":
                 words.append(" ")
-            elif id(kid) not in left_out and not is_aside(kid, in_article):
+            elif id(kid) not in left_out and (id(kid) in shown or not is_aside(kid, in_article, in_code)):
                 if kid.tag in BLOCK:
                     end()
-                walk(kid, in_article or kid.tag in ("article", "main"))
+                walk(kid, in_article or kid.tag in ("article", "main"), in_code or kid.tag in CODE)
                 if kid.tag in BLOCK:
                     end()
 
     for element in elements:
-        walk(element, in_article or element.tag in ("article", "main"))
+        walk(element, in_article or element.tag in ("article", "main"), element.tag in CODE)
         end()
     return "\n".join(blocks)
 
@@ -165,21 +251,32 @@ def text_of(elements: list[Element], left_out: set[int], in_article: bool) -> st
 def main_texts(pages: list[str]) -> list[str]:
     """The main text of each of several pages that share a template."""
     roots = {html: parse(html) for html in dict.fromkeys(pages)}  # copies of a page say nothing about the template
-    trees = {html: Slot([root]) for html, root in roots.items()}
+    surveys = {html: survey(root) for html, root in roots.items()}
+    prose: dict[str, dict[int, float]] = {}  # of pages that differ in it
+    for html, (regions, _) in surveys.items():
+        own = {text: w for r in regions if not any(o.other for o in r.chain()) for text, w in r.prose.items()}
+        if all(differ(own, other) for other in prose.values()):
+            prose[html] = own
+    seen = Counter(text for html in prose for text in {t for r in surveys[html][0] for t in r.prose})
+    fixed = {text for text, n in seen.items() if len(prose) > 2 and n >= SAME * len(prose)}
+    for regions, shown in surveys.values():
+        add_largest(regions, shown, fixed)
+    trees = {html: Slot([root], surveys[html][1]) for html, root in roots.items()}
     wrapper = Slot([Element("")])
     wrapper.pages, wrapper.texts = 0, Counter()
-    for tree in trees.values():
+    for html, tree in trees.items():
         align(wrapper, tree)
     place = content_place(wrapper)
     out = {}
     for html, tree in trees.items():
-        slots = _slots(tree)
+        slots, shown = _slots(tree), surveys[html][1]
+        shown.update(id(s.elements[0]) for s in slots if s.wrapper.aside < 0 and len(s.elements) == 1)
         here = [s for s in slots if s.wrapper is place]
         if not here:  # another template than most pages of the host
-            here = [content_place(Slot([roots[html]]))]
-        fixed = [s for s in slots if s.wrapper.is_template() and s.size and s.label[0] not in KEPT and s not in here]
-        left_out = {id(e) for s in fixed if not s.kids for e in s.elements}
-        out[html] = text_of([e for s in here for e in s.elements], left_out, place is not wrapper)
+            here = [content_place(Slot([roots[html]], shown))]
+        fixed_slots = [s for s in slots if s.wrapper.is_template() and s.size and s.label[0] not in ALWAYS and s not in here]
+        left_out = {id(e) for s in fixed_slots if not s.kids for e in s.elements}
+        out[html] = text_of([e for s in here for e in s.elements], left_out, shown, place is not wrapper)
     return [out[html] for html in pages]
 
 

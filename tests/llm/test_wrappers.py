@@ -49,6 +49,29 @@ def test_text_after_a_self_closed_icon_stays():
     assert main_texts([html]) == ["a b\nc\nd"]
 
 
+def test_elements_around_the_article_are_no_asides():
+    text = lambda i: f"Made-up story {i} " + f"with words of its own {i} " * 9
+    story = lambda i: f"<h1>Title {i}</h1><p>{text(i)}</p>"
+    menu = "<div class=menu><ul>" + "<li><a href=/>Some place</a></li>" * 40 + "</ul></div>"
+    talk = lambda i: f"<div id=comments><article class=comment><p>{f'Reader {i} is glad. ' * 60}</p></article></div>"
+    layouts = [
+        "<body>{menu}<div class='content has-sidebar'><article>{story}</article></div>{talk}",
+        "<body><form id=aspnetForm>{menu}<div class=page>{story}</div>{talk}</form>",
+        "<body><form>{menu}<div class='social layout'><div class='share-page'>{story}</div></div></form><footer>We</footer>",
+        "<body class=x><div class='site comments-open'>{menu}<div class=text>{story}</div>{talk}</div>",
+        "<body><div class='widget'><main>{story}</main></div>{talk}",
+    ]
+    for layout in layouts:
+        for n in (1, 2, 5):
+            pages = [layout.format(menu=menu, story=story(i), talk=talk(i)) for i in range(n)]
+            assert main_texts(pages) == [f"Title {i}\n{text(i).strip()}" for i in range(n)], (layout, n)
+
+
+def test_highlighted_comments_stay_in_code():
+    html = "<article><pre><code>x = 1 <span class=hljs-comment># one</span></code></pre><span class=share>Share</span></article>"
+    assert main_texts([html]) == ["x = 1 # one"]
+
+
 def test_tree_matching_keeps_order():
     one, two = (Slot([parse(h)]) for h in ("<h1>a</h1><p>b</p><ul><li>c</ul>", "<ul><li>x</ul><h1>y</h1><p>z</p>"))
     assert match(one, two)[0] == 3  # the root, h1 and p; the list lies elsewhere
