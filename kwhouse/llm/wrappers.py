@@ -39,8 +39,9 @@ OTHER_TAGS = frozenset("nav aside footer dialog".split())
 #: Page headers; one inside an article holds the article's title.
 HEADER = "header"
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dl ul ol".split())
-ALWAYS = frozenset("h1 p blockquote pre".split())
-KEPT = ALWAYS | frozenset("h2 h3 h4 h5 h6 li dt dd td th caption figcaption".split())
+#: Their text is content even if it is the same on all pages; that of the second group not if it is all links, as in menus.
+ALWAYS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+KEPT = ALWAYS | frozenset("li dt dd td th caption figcaption".split())
 CODE = ("pre", "code")
 
 
@@ -184,17 +185,21 @@ def match(one: Slot, two: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
     return best[-1][0] + 1, [(one, two), *best[-1][1]]
 
 
-def align(wrapper: Slot, page: Slot) -> None:
-    """Adds a page to the wrapper: its counts where they match, its own slots where they don't."""
+def align(wrapper: Slot, page: Slot, counts: bool = True) -> None:
+    """Adds a page to the wrapper: its counts where they match, its own slots where they don't.
+
+    A near copy of another page doesn't count: what the two share need not be the template's.
+    """
     _, pairs = match(wrapper, page)
     for ours, theirs in pairs:
         theirs.wrapper = ours
     matched = {id(theirs) for _, theirs in pairs}
     for ours, theirs in pairs:
         ours.aside += theirs.aside
-        ours.pages += 1
-        ours.size += theirs.size
-        ours.texts.update(theirs.texts)
+        if counts:
+            ours.pages += 1
+            ours.size += theirs.size
+            ours.texts.update(theirs.texts)
         ours.kids += [k for k in theirs.kids if id(k) not in matched]
 
 
@@ -219,6 +224,10 @@ def _slots(top: Slot) -> list[Slot]:
     return found
 
 
+def all_links(element: Element) -> bool:
+    return all(not k.strip() if isinstance(k, str) else k.tag == "a" or all_links(k) for k in element.kids)
+
+
 def text_of(elements: list[Element], left_out: set[int], shown: set[int], in_article: bool) -> str:
     """The blocks of text in page order, one to a line; asides only if they are ``shown``."""
     blocks, words = [], []
@@ -265,7 +274,7 @@ def main_texts(pages: list[str]) -> list[str]:
     wrapper = Slot([Element("")])
     wrapper.pages, wrapper.texts = 0, Counter()
     for html, tree in trees.items():
-        align(wrapper, tree)
+        align(wrapper, tree, html in prose)
     place = content_place(wrapper)
     out = {}
     for html, tree in trees.items():
@@ -274,8 +283,8 @@ def main_texts(pages: list[str]) -> list[str]:
         here = [s for s in slots if s.wrapper is place]
         if not here:  # another template than most pages of the host
             here = [content_place(Slot([roots[html]], shown))]
-        fixed_slots = [s for s in slots if s.wrapper.is_template() and s.size and s.label[0] not in ALWAYS and s not in here]
-        left_out = {id(e) for s in fixed_slots if not s.kids for e in s.elements}
+        same = [s for s in slots if s.wrapper.is_template() and s.size and not s.kids and s.label[0] not in ALWAYS and s not in here]
+        left_out = {id(e) for s in same if s.label[0] not in KEPT or all(map(all_links, s.elements)) for e in s.elements}
         out[html] = text_of([e for s in here for e in s.elements], left_out, shown, place is not wrapper)
     return [out[html] for html in pages]
 

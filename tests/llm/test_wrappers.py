@@ -72,6 +72,16 @@ def test_highlighted_comments_stay_in_code():
     assert main_texts([html]) == ["x = 1 # one"]
 
 
+def test_what_articles_share_stays():
+    body = "<h2>Summary</h2><div>In short</div><ul><li>Salt<li>Oil</ul><table><tr><td>1<td>2</table>" + "<p>Long text of the article. </p>" * 5
+    copies = [f"<body><div class=menu{i}>x</div><div class=c><h1>T</h1><div class=date>May {i}</div>{body}</div>" for i in range(4)]
+    rest = "Summary\nIn short\nSalt\nOil\n1\n2" + "\nLong text of the article." * 5
+    assert main_texts(copies) == [f"T\nMay {i}\n{rest}" for i in range(4)]
+    dishes = [f"<body><div class=c><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>Salt</ul><p>{f'Cook {i} ' * 30}</p>"
+              f"<ol><li><a href='/'>Home</a></ol><div>All rights reserved</div></div>" for i in range(5)]
+    assert main_texts(dishes) == [f"Dish {i}\nIngredients\nSalt\n{f'Cook {i} ' * 30}".strip() for i in range(5)]
+
+
 def test_tree_matching_keeps_order():
     one, two = (Slot([parse(h)]) for h in ("<h1>a</h1><p>b</p><ul><li>c</ul>", "<ul><li>x</ul><h1>y</h1><p>z</p>"))
     assert match(one, two)[0] == 3  # the root, h1 and p; the list lies elsewhere
