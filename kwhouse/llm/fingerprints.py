@@ -67,6 +67,10 @@ def near_fingerprints(queries: DataFrame, index: DataFrame, radius: int = RADIUS
     ``radius + agree`` blocks. Two fingerprints within the radius agree in at least ``agree`` whole
     blocks, so they meet in one of the tables keyed by that many blocks. More of them make more but
     sharper tables.
+
+    The default radius of 7 in 256 bits stands for texts that share about 99% of their word runs (Jaccard
+    similarity). At 80% some 39 bits differ: that takes blocks of a few bits, in which nearly all fingerprints
+    meet, so this search is not the one for such texts; ``similar_groups`` in ``similar`` finds them.
     """
     keyed = [
         df.select("fingerprint").dropna().distinct().withColumn("key", F.explode(_table_keys(F.col("fingerprint"), bits, radius, agree)))
