@@ -8,8 +8,9 @@
    answered are that one's overlaps, corrected by the few n-grams in which the two differ. Sets already
    linked need no more answers. Large groups are split into blocks, and every pair of blocks has a task.
 
-Parts that are empty or too small to tell sets apart are left out where enough others remain: a link is
-missed with a chance below one in a billion, as with any comparison by hash.
+Parts that are empty or too small to tell sets apart are left out where enough others remain. Small sets have
+few parts. Those that could lose all common parts in this way are compared by their first n-grams in hash order
+as well: so many that two similar sets can't differ in all of them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from kwhouse.llm.hashing import GOLDEN, mixed, shingle_hashes
 WIDTH, PERCENT = 5, 80  # words in an n-gram; least similarity
 SPARE = 3  # parts beyond the greatest number of differences
 ENOUGH = 25  # common parts to expect of two sets that are only just similar
+SMALL = 60  # n-grams of a set with few parts
 BLOCK = 2_000_000  # n-grams of a block of sets
 
 
@@ -45,8 +47,11 @@ def _set_id(hashes: np.ndarray) -> int | None:
 
 
 @cache
-def _size_class(number: int, percent: int) -> tuple[int, int, int]:
-    """First size of a class of sizes, its number of parts, and the fewest n-grams that a part needs."""
+def _size_class(number: int, percent: int) -> tuple[int, int, int, int]:
+    """First size of a class of sizes, its number of parts, and the fewest n-grams that a part needs.
+
+    Last, the number of parts that two similar sets of the class have in common at least, empty ones included.
+    """
     step = 1.2 * 100 / percent
     first, after = int(step**number), int(step ** (number + 1))
     differences = after * (100 - percent) // percent
@@ -59,7 +64,7 @@ def _size_class(number: int, percent: int) -> tuple[int, int, int]:
         if untouched * share < ENOUGH:
             break
         least += 1
-    return first, parts, least
+    return first, parts, least, parts - 2 * (after - 1) * (100 - percent) // (100 + percent)
 
 
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -75,7 +80,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         numbers.append(number + 1)  # similar sets may be of the next class
     keys = []
     for number in numbers:
-        _, parts, least = _size_class(number, percent)
+        first, parts, least, common = _size_class(number, percent)
         part = (hashes % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         starts = np.flatnonzero(np.diff(part[order], prepend=-1))
@@ -83,6 +88,9 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         full = np.diff(np.append(starts, size)) >= least
         label = part[order][starts].astype(np.uint64) * np.uint64(64) + np.uint64(number)
         keys.append(mixed(sums + mixed(label))[full])
+        if first < SMALL and parts - np.count_nonzero(full) >= common:  # all common parts may be left out
+            some = hashes[: size - -(-size * percent // 100) + 1]
+            keys.append(mixed(some + mixed(np.array([parts * 64 + number], np.uint64))))
     return np.concatenate(keys)
 
 

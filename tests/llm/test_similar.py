@@ -72,6 +72,17 @@ def test_similar_sets_have_keys_in_common():
                     assert np.intersect1d(similar.part_keys(a, percent), similar.part_keys(b, percent)).size
 
 
+@pytest.mark.parametrize("percent,sizes", [(80, range(4, 90)), (90, range(9, 90)), (50, range(1, 60))])
+def test_small_similar_sets_never_miss_each_other(percent, sizes):
+    rng = np.random.default_rng(percent)
+    for size in sizes:
+        for _ in range(1500 if size < 12 else 30):
+            a = np.sort(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            more = rng.integers(0, 1 << 63, size * (100 - percent) // percent, dtype=np.uint64)
+            b = np.sort(np.concatenate([a, more]))
+            assert not len(more) or np.intersect1d(similar.part_keys(a, percent), similar.part_keys(b, percent)).size
+
+
 def test_components_of_long_paths(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 200), (300, 200), (7, 7)]
     found = components(spark.createDataFrame(edges, "node long, other long")).collect()
