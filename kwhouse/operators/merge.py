@@ -1,8 +1,7 @@
 """Keyed upserts, surrogate ids and conformance to a target schema.
 
 Plain Parquet has no ``MERGE``, so an upsert is a full outer join of target and batch on the
-upsert key with presence flags (``coalesce`` would ignore updates to null). The result is a
-new table version; the target is never overwritten in place.
+upsert key with presence flags (``coalesce`` would ignore updates to null).
 
 Surrogate ids are ranks: new keys are range-partitioned, sorted within partitions and tagged
 with their partition and position; per-partition counts (one number per partition) give the
@@ -131,6 +130,28 @@ def check_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"batch has a null or repeated upsert key on {list(keys)}: {bad[0].asDict()}")
 
 
+def new_ids(
+    target: DataFrame | None,
+    batch: DataFrame,
+    keys: Sequence[str],
+    id_order: Sequence[str] = (),
+    base: int | None = None,
+    id_col: str = "id",
+) -> DataFrame:
+    """Ids for the keys of ``batch`` that ``target`` lacks, as ``keys`` and ``id_col``.
+
+    They are numbered by ``id_order``, then by key, after ``base`` (given when ``target`` is only part
+    of a table), else after the greatest id of the target.
+    """
+    order = list(id_order) + [k for k in keys if k not in id_order]
+    fresh = batch.select(*order)
+    if target is not None:
+        fresh = fresh.join(target.select(*keys), list(keys), "left_anti")
+        if base is None:
+            base = target.agg(F.max(id_col)).first()[0]
+    return rank_keys(fresh, order, int(base or 0), id_col).select(*keys, id_col)
+
+
 def upsert(
     target: DataFrame | None,
     batch: DataFrame,
@@ -140,8 +161,7 @@ def upsert(
     guard: str | None = None,
     validate: bool = True,
     id_order: Sequence[str] = (),
-    id_base: int | None = None,
-    materialize: bool = True,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys``.
 
@@ -150,34 +170,29 @@ def upsert(
     their row; nothing is deleted. With ``guard``, a matched row is replaced only when the
     batch's ``guard`` value is not older (null ranks below any value). ``validate`` rejects a
     batch with a null or repeated key. Columns the batch lacks keep their target value on
-    matched rows and are null on inserted ones. New ids follow ``id_order`` then the keys,
-    starting after ``id_base`` when given (the whole table's maximum when ``target`` is only
-    part of it), else after the target's maximum. ``materialize=False`` skips the batch
-    checkpoint when the caller already materialized it.
+    matched rows and are null on inserted ones. New ids are those of ``new_ids``; with ``ids``, the
+    caller has computed them already and has materialized the batch.
     """
     keys = list(keys)
-    order = list(id_order) + [k for k in keys if k not in id_order]
-    if materialize and (validate or id_col):
+    if ids is None and (validate or id_col):
         # the batch feeds the key check, the id ranking and the merge: compute it once
         checkpoint_root(batch.sparkSession)
         batch = batch.checkpoint(eager=True)
     if validate:
         check_unique_keys(batch, keys)
+    if id_col:
+        ids = new_ids(target, batch, keys, id_order, id_col=id_col) if ids is None else ids
+        named = [id_col] + [c for c in batch.columns if c != id_col]
+        batch = batch.drop(id_col).join(ids, keys, "left").select(*named)
     if target is None:
-        cols = ([id_col] if id_col else []) + [c for c in batch.columns]
-        if id_col:
-            ids = rank_keys(batch.select(*order), order, int(id_base or 0), id_col)
-            return batch.join(ids.drop(*[c for c in order if c not in keys]), keys, "inner").select(*cols)
-        return batch.select(*cols)
-
-    excluded = set(exclude_update) | ({id_col} if id_col else set())
-    out_cols = list(target.columns) + [c for c in batch.columns if c not in target.columns]
+        return batch
+
+    kept = {*keys, *exclude_update, *([id_col] if id_col else [])}
+    columns = list(target.columns) + [c for c in batch.columns if c not in target.columns]
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_in_b"))
-    cond = [F.col(f"_t_{k}") == F.col(f"_b_{k}") for k in keys]
-    j = t.join(b, cond, "full_outer")
-    in_t = F.col("_in_t").isNotNull()
-    in_b = F.col("_in_b").isNotNull()
+    joined = t.join(b, [F.col(f"_t_{k}") == F.col(f"_b_{k}") for k in keys], "full_outer")
+    in_t, in_b = F.col("_in_t").isNotNull(), F.col("_in_b").isNotNull()
     take_batch = in_b
     if guard is not None:
         older = F.col(f"_b_{guard}").isNull() & F.col(f"_t_{guard}").isNotNull()
@@ -185,26 +200,15 @@ def upsert(
         take_batch = in_b & ~(in_t & F.coalesce(older, F.lit(False)))
 
     def value(c: str) -> Column:
-        tc = F.col(f"_t_{c}") if c in target.columns else None
-        bc = F.col(f"_b_{c}") if c in batch.columns else None
-        if c in keys:
-            return F.when(in_t, tc).otherwise(bc).alias(c)
-        if bc is None:
-            return tc.alias(c)
-        if tc is None:
-            return F.when(take_batch, bc).alias(c)
-        if c in excluded:
-            return F.when(in_t, tc).otherwise(bc).alias(c)
-        return F.when(take_batch, bc).otherwise(tc).alias(c)
-
-    merged = j.select(*[value(c) for c in out_cols if c != id_col], (F.col(f"_t_{id_col}") if id_col else F.lit(None)).alias("_old_id"))
-    if not id_col:
-        return merged.drop("_old_id").select(*out_cols)
-    new_keys = merged.where(F.col("_old_id").isNull()).select(*order)
-    base = id_base if id_base is not None else (target.agg(F.max(id_col)).first()[0] or 0)
-    new_ids = rank_keys(new_keys, order, int(base), "_new_id").drop(*[c for c in order if c not in keys])
-    final = merged.join(new_ids, keys, "left").withColumn(id_col, F.coalesce(F.col("_old_id"), F.col("_new_id")))
-    return final.select(*out_cols)
+        if c not in batch.columns:
+            return F.col(f"_t_{c}").alias(c)
+        if c not in target.columns:
+            return F.when(take_batch, F.col(f"_b_{c}")).alias(c)
+        if c in kept:
+            return F.when(in_t, F.col(f"_t_{c}")).otherwise(F.col(f"_b_{c}")).alias(c)
+        return F.when(take_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
+
+    return joined.select(*[value(c) for c in columns])
 
 
 def conform(df: DataFrame, target_schema: T.StructType) -> DataFrame:

@@ -1,9 +1,9 @@
 """The six load pipelines: full loads of dimensions, incremental loads of facts.
 
 Every load builds its rows with ``kwhouse.plans.builders``, resolves keys against the tables
-already in the warehouse, upserts into the stored table and publishes the new version with
-one commit. Incremental feeds re-read a four-day overlap before the stored maximum, per
-tenant, so late changes inside the lookback are absorbed and a replay changes nothing.
+already in the warehouse and upserts into the stored table. Incremental feeds re-read a four-day
+overlap before the latest time loaded, per tenant, so late changes inside the lookback are absorbed
+and a replay changes nothing. That time is noted last: a load that failed is run again from the same point.
 
 Load order follows the lookups: partners before inventory; inventory and users before
 authorizations; inventory and authorizations before sessions; inventory before downtime.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwhouse.functions import parse_instant
-from kwhouse.operators.merge import split_loadable, upsert
+from kwhouse.operators.merge import new_ids, split_loadable, upsert
 from kwhouse.operators.relational import duplicate_rows, restrict_to_keys, union_batches
 from kwhouse.plans import builders as B
 from kwhouse.runtime import checkpoint_root
@@ -43,9 +43,10 @@ def resume_points(
     lookback_days: int = LOOKBACK_DAYS,
     initial: str = INITIAL_LOAD,
 ) -> DataFrame:
-    """Per tenant, the stored maximum of ``column`` less the lookback, else the first-load date.
+    """Per tenant, the maximum of ``column`` in ``target`` less the lookback, else the first-load date.
 
-    One row per ``source_systems`` id, tenants without stored rows included.
+    ``target`` is a stored table, or what the warehouse notes about it (``Warehouse.progress``). One row
+    per ``source_systems`` id, tenants without stored rows included.
     """
     tenants = systems.select(F.col("id").alias("source_system_id"))
     first = F.lit(initial).cast("timestamp")
@@ -75,26 +76,31 @@ def records_after(feed: DataFrame, systems: DataFrame, resume: DataFrame, stamp:
     return joined.where(newer).drop("_tenant", "_tid", "resume_at")
 
 
-# Incremental feeds, with the table and column that tell how far each tenant is loaded.
-PROGRESS = {
-    "authorizations": ("authorizations_history", "last_update_date"),
-    "charging_sessions": ("ev_charger_session", "last_update_date"),
-    "downtime_events": ("socket_downtime", "start_date"),
+# Incremental feeds and the tables they fill.
+INCREMENTAL = {
+    "authorizations": "authorizations_history",
+    "charging_sessions": "ev_charger_session",
+    "downtime_events": "socket_downtime",
 }
 
 
+def next_bounds(wh: Warehouse, table: str, systems: DataFrame) -> DataFrame:
+    """From when on each tenant's records have to be read to bring ``table`` up to date."""
+    return resume_points(wh.progress(table), "newest", systems)
+
+
 def next_requests(spark: SparkSession, systems: DataFrame, warehouse_root: str) -> DataFrame:
     """What to ask the vendor's API next, per incremental feed and tenant: changes since its resume point."""
     wh = Warehouse(spark, warehouse_root)
     return union_batches([
-        update_requests(feed, resume_points(wh.read(table), column, systems), systems)
-        for feed, (table, column) in PROGRESS.items()
+        update_requests(feed, next_bounds(wh, table, systems), systems)
+        for feed, table in INCREMENTAL.items()
     ])
 
 
 def _publish(wh: Warehouse, table: str, batch: DataFrame, **kw) -> DataFrame:
-    merged = upsert(wh.read(table), batch, UPSERT_KEYS[table], **kw)
-    wh.commit({table: merged})
+    """Upsert a whole dimension; its rows share one band."""
+    wh.write_bands(table, upsert(wh.read(table), batch, UPSERT_KEYS[table], **kw), F.lit("all"))
     return wh.read(table)
 
 
@@ -102,7 +108,7 @@ def _publish(wh: Warehouse, table: str, batch: DataFrame, **kw) -> DataFrame:
 
 
 def load_partners(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
-    """Full load of ``partners``; an unknown tenant fails the job before anything is published."""
+    """Full load of ``partners``; an unknown tenant fails the job before anything is written."""
     f = Feeds(spark, feeds_base)
     wh = Warehouse(spark, warehouse_root)
     batch = B.build_partners(f.read("partners"), f.read("source_systems"))
@@ -140,9 +146,8 @@ def load_inventory(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
         key_map(locations, spark), key_map(wh.read("partners"), spark),
     ).checkpoint(eager=True)
     good, bad = split_loadable(chargers, UPSERT_KEYS["ev_charger"], ("source_system_id",))
-    merged = upsert(wh.read("ev_charger"), good, UPSERT_KEYS["ev_charger"], id_order=ID_ORDER)
-    wh.commit({"ev_charger": merged, "ev_charger_rejected": bad})
-    stored_chargers = wh.read("ev_charger")
+    wh.write_whole("ev_charger_rejected", bad)
+    stored_chargers = _publish(wh, "ev_charger", good, id_order=ID_ORDER)
 
     sockets = B.build_sockets(
         f.read("evses"), f.read("charge_points"), systems, codes, key_map(stored_chargers, spark)
@@ -151,8 +156,9 @@ def load_inventory(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
     dups = duplicate_rows(sockets, ["socket_id", "source_system_id"], "copies").select(
         "source_id", "source_system_id", "socket_id", "copies"
     )
-    merged = upsert(wh.read("ev_charger_socket"), good, UPSERT_KEYS["ev_charger_socket"], id_order=ID_ORDER)
-    wh.commit({"ev_charger_socket": merged, "ev_charger_socket_rejected": bad, "ev_charger_socket_duplicates": dups})
+    wh.write_whole("ev_charger_socket_rejected", bad)
+    wh.write_whole("ev_charger_socket_duplicates", dups)
+    _publish(wh, "ev_charger_socket", good, id_order=ID_ORDER)
     return wh.read("ev_charger")
 
 
@@ -175,33 +181,27 @@ def key_band(tenant: str, key: str) -> Column:
     return F.concat_ws("-", F.col(tenant).cast("string"), F.shiftright(F.col(key), BAND_BITS).cast("string"))
 
 
-NO_BAND = "none"  # holds the schema of a table that started without rows
-
-
-def stage_banded_upsert(spark: SparkSession, wh: Warehouse, table: str, batch: DataFrame, **kw) -> dict:
-    """Upsert ``batch`` into the bands it touches and stage them; returns the table's next entry.
+def upsert_bands(
+    wh: Warehouse, table: str, batch: DataFrame, id_order: tuple[str, ...] = ID_ORDER, guard: str | None = None
+) -> DataFrame:
+    """Upsert ``batch`` into the bands it touches; returns the batch, computed once.
 
-    A batch without rows leaves the table as it is, or starts an empty one.
-    Untouched bands are neither read nor rewritten; new ids continue after the greatest id
-    kept in the table's entry. The entry still has to be published with ``Warehouse.commit``.
+    Other bands are neither read nor written. New ids follow the last one given out; they are
+    reserved first, so that a failed run can't give an id to two keys. The labels of the touched
+    bands go through the driver: one short text for a million ids.
     """
-    checkpoint_root(spark)
-    band = key_band(*BANDS[table])
+    checkpoint_root(wh.spark)
+    band, keys = key_band(*BANDS[table]), UPSERT_KEYS[table]
     batch = batch.checkpoint(eager=True)
-    touched = sorted(r[0] for r in batch.select(band.alias("_b")).distinct().collect())
-    previous = wh.entry(table)
-    if not touched:
-        empty = previous is None and upsert(None, batch, UPSERT_KEYS[table], materialize=False, **kw).limit(0)
-        return previous or {"bands": {NO_BAND: wh.stage(table, empty)}, "max_id": 0}
-    id_base = previous.get("max_id") if isinstance(previous, dict) else None
-    target = wh.read(table, bands=touched) if previous is not None else None
-    merged = upsert(target, batch, UPSERT_KEYS[table], id_base=id_base or 0, materialize=False, **kw)
-    return wh.stage_bands(table, merged.withColumn("_band", band), "_band", touched)
-
-
-def _publish_banded(spark: SparkSession, wh: Warehouse, table: str, batch: DataFrame, **kw) -> DataFrame:
-    wh.commit({table: stage_banded_upsert(spark, wh, table, batch, **kw)})
-    return wh.read(table)
+    touched = [row[0] for row in batch.select(band).distinct().collect()]
+    target = wh.read(table, touched)
+    ids = new_ids(target, batch, keys, id_order, wh.last_id(table))
+    last = ids.agg(F.max("id")).first()[0]
+    if last is not None:
+        wh.reserve_ids(table, last)
+    if touched or target is None:
+        wh.write_bands(table, upsert(target, batch, keys, guard=guard, ids=ids), band)
+    return batch
 
 
 def upsert_authorizations(spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: Warehouse) -> DataFrame:
@@ -213,7 +213,9 @@ def upsert_authorizations(spark: SparkSession, feed_rows: DataFrame, f: Feeds, w
         feed_rows, f.read("source_systems"), key_map(wh.read("ev_charger"), spark),
         key_map(wh.read("ev_charger_socket"), spark), key_map(wh.read("users"), spark),
     )
-    return _publish_banded(spark, wh, "authorizations_history", rows, id_order=ID_ORDER, guard="last_update_date")
+    loaded = upsert_bands(wh, "authorizations_history", rows, guard="last_update_date")
+    wh.advance("authorizations_history", loaded, "last_update_date")
+    return wh.read("authorizations_history")
 
 
 def load_authorizations(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
@@ -221,7 +223,7 @@ def load_authorizations(spark: SparkSession, feeds_base: str, warehouse_root: st
     f = Feeds(spark, feeds_base)
     wh = Warehouse(spark, warehouse_root)
     systems = f.read("source_systems")
-    resume = resume_points(wh.read("authorizations_history"), "last_update_date", systems)
+    resume = next_bounds(wh, "authorizations_history", systems)
     return upsert_authorizations(spark, records_after(f.read("authorizations"), systems, resume), f, wh)
 
 
@@ -234,18 +236,17 @@ def stored_sessions(wh: Warehouse) -> DataFrame | None:
 def upsert_sessions(
     spark: SparkSession, feed_rows: DataFrame, f: Feeds, wh: Warehouse, started_only: bool = True
 ) -> DataFrame:
-    """Upsert sessions from ``feed_rows`` and then their day rows, published in one commit.
+    """Upsert sessions from ``feed_rows`` and then their day rows.
 
     A newest version without a usable start is skipped, so an older one stays stored. With
     ``started_only=False`` it replaces the older one by a row without ``start_date``, which
     ``stored_sessions`` leaves out; a version older than that stays out as well.
 
-    The session table is staged first and the day rows read the staged session ids; both
-    versions are then published together, so a failure leaves the warehouse unchanged and
-    the resume point (read from the published session table) advances only with both.
+    The day rows carry the warehouse ids of the stored sessions, so they come second. The resume
+    point advances after both: a run that fails in between is repeated and completes the day rows.
     """
     systems = f.read("source_systems")
-    had_sessions = wh.entry("ev_charger_session") is not None
+    had_sessions = wh.read("ev_charger_session") is not None
     checkpoint_root(spark)
     # the session rows, their day rows and the choice of readings all start from here: read the feed once
     versions = B.session_versions(feed_rows, systems, started_only).checkpoint(eager=True)
@@ -257,14 +258,13 @@ def upsert_sessions(
     sessions = B.build_sessions(
         versions, f.read("status_codes"), key_map(wh.read("ev_charger_socket"), spark), authorizations
     )
-    session_entry = stage_banded_upsert(
-        spark, wh, "ev_charger_session", sessions, id_order=ID_ORDER, guard="last_update_date"
-    )
+    upsert_bands(wh, "ev_charger_session", sessions, guard="last_update_date")
     # the touched bands hold every session of this batch with its warehouse id
     touched = sorted(r[0] for r in versions.select(key_band("source_system_id", "id")).distinct().collect())
     if had_sessions and not touched:
         return stored_sessions(wh)
-    written = wh.read_entry(session_entry, touched)
+    written = wh.read("ev_charger_session", touched)
+    seen = versions
     versions = versions.where(F.col("start_wall").isNotNull())
     if had_sessions:
         # day rows follow the version that won the upsert only
@@ -287,10 +287,8 @@ def upsert_sessions(
         "left_semi",
     )
     days = B.build_session_days(versions, readings, key_map(written, spark))
-    days_entry = stage_banded_upsert(
-        spark, wh, "ev_charger_session_daily", days, id_order=("session_serial_id", "sub_session_id")
-    )
-    wh.commit({"ev_charger_session": session_entry, "ev_charger_session_daily": days_entry})
+    upsert_bands(wh, "ev_charger_session_daily", days, id_order=("session_serial_id", "sub_session_id"))
+    wh.advance("ev_charger_session", seen, "last_update_date")
     return stored_sessions(wh)
 
 
@@ -299,7 +297,7 @@ def load_sessions(spark: SparkSession, feeds_base: str, warehouse_root: str) ->
     f = Feeds(spark, feeds_base)
     wh = Warehouse(spark, warehouse_root)
     systems = f.read("source_systems")
-    resume = resume_points(wh.read("ev_charger_session"), "last_update_date", systems)
+    resume = next_bounds(wh, "ev_charger_session", systems)
     return upsert_sessions(spark, records_after(f.read("charging_sessions"), systems, resume), f, wh)
 
 
@@ -314,17 +312,19 @@ def newly_reported(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def load_downtime(spark: SparkSession, feeds_base: str, warehouse_root: str) -> DataFrame:
-    """Incremental load of ``socket_downtime``; the resume point comes from stored outage starts."""
+    """Incremental load of ``socket_downtime``; the resume point comes from the outage starts loaded so far."""
     f = Feeds(spark, feeds_base)
     wh = Warehouse(spark, warehouse_root)
     systems = f.read("source_systems")
     stored = wh.read("socket_downtime")
-    resume = resume_points(stored, "start_date", systems)
+    resume = next_bounds(wh, "socket_downtime", systems)
     batch_feed = records_after(f.read("downtime_events"), systems, resume)
     rows = B.build_downtime(batch_feed, systems, key_map(wh.read("ev_charger_socket"), spark))
     if stored is not None:
         rows = newly_reported(rows, stored)
-    return _publish_banded(spark, wh, "socket_downtime", rows, id_order=ID_ORDER)
+    loaded = upsert_bands(wh, "socket_downtime", rows)
+    wh.advance("socket_downtime", loaded, "start_date")
+    return wh.read("socket_downtime")
 
 
 LOADS = {
@@ -394,8 +394,8 @@ def downtime_after_load(spark: SparkSession, base: str) -> DataFrame:
 def export_tables(spark: SparkSession, warehouse_root: str, destination: str, mode: str = "parquet") -> DataFrame:
     """Persist every stored warehouse table under its upsert key; returns one row per table.
 
-    ``mode`` is passed to ``write_table``: ``parquet`` writes ``{destination}/{table}``, ``catalog``
-    the catalog tables ``{destination}_{table}``.
+    ``mode`` is ``parquet``, which writes ``{destination}/{table}``, or ``catalog``, for the catalog
+    tables ``{destination}_{table}``.
     The summary counts the rows written, read back from the destination.
     """
     from kwhouse.sources.warehouse import write_table
@@ -406,11 +406,9 @@ def export_tables(spark: SparkSession, warehouse_root: str, destination: str, mo
         df = stored_sessions(wh) if table == "ev_charger_session" else wh.read(table)
         if df is None:
             continue
-        targets = {"parquet": f"{destination.rstrip('/')}/{table}", "catalog": f"{destination}_{table}"}
-        target = targets.get(mode, destination)
+        target = {"parquet": f"{destination.rstrip('/')}/{table}", "catalog": f"{destination}_{table}"}[mode]
         write_table(df, table, target, mode=mode)
-        readers = {"parquet": spark.read.parquet, "catalog": spark.table}
-        written = readers[mode](target) if mode in readers else Warehouse(spark, destination).read(table)
+        written = {"parquet": spark.read.parquet, "catalog": spark.table}[mode](target)
         summary.append(
             written.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(table).alias("table"), F.lit(",".join(keys)).alias("upsert_key"), "rows"

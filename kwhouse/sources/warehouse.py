@@ -1,170 +1,102 @@
-"""The warehouse store: versioned Parquet tables under one root with an atomic commit log.
+"""The warehouse: Parquet tables below one root, partitioned by key band and written by Spark alone.
 
-Each write puts a table version in a new folder ``{root}/{table}/{uuid}``; a commit then
-publishes a set of table versions at once by creating ``{root}/_commits/{n}.json``, which
-fails if another writer took number ``n``. Readers see the newest commit only, so the
-session table and its daily split (or any other group of tables) move forward together,
-and an upsert never reads and overwrites the same folder.
+An upsert rewrites the bands it touches with Spark's dynamic partition overwrite: new files are
+written aside and take the place of the old ones when the job ends, so a table holds each row once
+and nothing that was replaced stays behind. How far each feed is loaded stands in a table of its
+own, which a load writes last; a load that fails before that is simply run again.
+
+One load at a time may write a table. A driver lost in the very moment in which Spark swaps the
+files of several bands can leave some of them in the table's ``.spark-staging`` folder.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwhouse.schemas import UPSERT_KEYS
 
+BAND = "band"
+NO_BAND = "none"  # an empty file that holds the schema, so that a table without rows can be read
+PROGRESS, LAST_IDS = "load_progress", "last_ids"
+MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 class Warehouse:
-    """Tables of one warehouse root, read at the latest commit."""
+    """Tables of one warehouse root, each a Parquet folder partitioned by ``band``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seen: dict[str, str | dict | None] = {}  # entries as first read since the last commit
-
-    # -- file system access through the session's Hadoop configuration
-    def _path(self, p: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self):
-        return self._path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _commit_numbers(self) -> list[int]:
-        fs = self._fs()
-        folder = self._path(f"{self.root}/_commits")
-        if not fs.exists(folder):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def snapshot(self) -> dict[str, str | dict]:
-        """Table name to its entry at the latest commit: a version folder, or a banded entry
-        ``{"bands": {band: folder}, "max_id": n}`` (see ``stage_bands``)."""
-        numbers = self._commit_numbers()
-        if not numbers:
-            return {}
-        fs = self._fs()
-        stream = fs.open(self._path(f"{self.root}/_commits/{numbers[-1]:010d}.json"))
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def read(self, table: str, bands: Sequence[str] | None = None) -> DataFrame | None:
+        """The table, or only its rows in ``bands``; None when it has never been written."""
         try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads("\n".join(lines))["tables"]
+            rows = self.spark.read.parquet(self.path(table))
+        except AnalysisException as error:
+            if error.getCondition() in MISSING:
+                return None
+            raise
+        return (rows if bands is None else rows.where(F.col(BAND).isin(*bands))).drop(BAND)
+
+    def write_bands(self, table: str, rows: DataFrame, band: Column) -> None:
+        """Put ``rows`` in the place of all stored rows of the bands they belong to.
+
+        ``rows`` may be derived from the table itself. They are gathered by band before writing:
+        a small band is one file, a large one several of even size.
+        """
+        if self.read(table) is None:
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{BAND}={NO_BAND}")
+        gathered = rows.withColumn(BAND, band).hint("rebalance", BAND)
+        writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BAND).parquet(self.path(table))
 
-    def version(self) -> int:
-        numbers = self._commit_numbers()
-        return numbers[-1] if numbers else 0
+    def write_whole(self, table: str, rows: DataFrame) -> None:
+        """Replace a table by ``rows``, which must not be derived from it."""
+        rows.write.mode("overwrite").parquet(self.path(table))
 
-    def has(self, table: str) -> bool:
-        return table in self.snapshot()
+    # -- what the next load has to know, without a scan of the tables
 
-    def read(self, table: str, bands: list[str] | None = None) -> DataFrame | None:
-        """The table at the latest commit, or None when it has never been written.
+    def progress(self, table: str) -> DataFrame | None:
+        """``(source_system_id, newest)``: up to when the table has been loaded, per tenant."""
+        return self._noted(PROGRESS, table)
 
-        For a banded table, ``bands`` limits the read to those bands (None reads all); a
-        request for bands that do not exist yet gives None.
-        """
-        entry = self.entry(table)
-        if entry is None:
-            return None
-        if isinstance(entry, str):
-            return self.spark.read.parquet(f"{self.root}/{entry}")
-        return self.read_entry(entry, bands)
-
-    def entry(self, table: str) -> str | dict | None:
-        """The table's entry at the latest commit; ``commit`` checks that it still holds."""
-        entry = self.snapshot().get(table)
-        self._seen.setdefault(table, entry)
-        return entry
-
-    def read_entry(self, entry: dict, bands: list[str] | None = None) -> DataFrame | None:
-        """Rows of a banded entry (published or only staged), optionally of some bands."""
-        folders = entry["bands"]
-        wanted = sorted(folders if bands is None else [b for b in bands if b in folders])
-        if not wanted:
-            return None
-        return self.spark.read.parquet(*[f"{self.root}/{folders[b]}" for b in wanted])
-
-    def stage_bands(self, table: str, df: DataFrame, band_col: str, bands: list[str], id_col: str | None = "id") -> dict:
-        """Write the rows of the given bands as a new folder partitioned by ``band_col``.
-
-        Returns the table's next entry: the written bands point at the new folder and every
-        other band keeps its folder, so only touched bands are rewritten. The entry also keeps
-        the table's greatest id, so new ids never need a scan of untouched bands. Rows are gathered
-        by band before writing: a small band is one file, a large one several of even size.
-        """
-        folder = f"{table}/{uuid.uuid4().hex}"
-        df.hint("rebalance", band_col).write.mode("errorifexists").partitionBy(band_col).parquet(f"{self.root}/{folder}")
-        previous = self.entry(table)
-        current = dict(previous["bands"]) if isinstance(previous, dict) else {}
-        current.update({b: f"{folder}/{band_col}={b}" for b in bands})
-        max_id = previous.get("max_id") if isinstance(previous, dict) else None
-        if id_col:
-            written = self.spark.read.parquet(f"{self.root}/{folder}").agg(F.max(id_col)).first()[0]
-            max_id = max(x for x in (max_id, written, 0) if x is not None)
-        return {"bands": current, "max_id": max_id}
-
-    def stage(self, table: str, df: DataFrame) -> str:
-        """Write a new, unpublished version of ``table``; returns its folder name."""
-        folder = f"{table}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        return folder
-
-    def commit(self, tables: Mapping[str, DataFrame | str]) -> int:
-        """Publish new versions of several tables together.
-
-        Values are frames (written now), folders returned by ``stage`` or entries returned by
-        ``stage_bands``. Fails, and publishes nothing, if another job has published one of the tables
-        since this object first read it: its rows would be lost.
-        """
-        staged = {name: v if isinstance(v, (str, dict)) else self.stage(name, v) for name, v in tables.items()}
-        base = self.version()
-        current = self.snapshot()
-        changed = sorted(t for t in staged if t in self._seen and self._seen[t] != current.get(t))
-        if changed:
-            raise RuntimeError(f"published by another job since they were read: {', '.join(changed)}")
-        current.update(staged)
-        body = json.dumps({"tables": current, "parent": base}, sort_keys=True)
-        fs = self._fs()
-        draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.tmp")
-        out = fs.create(draft, False)
-        try:
-            out.write(bytearray(body.encode("utf-8")))
-        finally:
-            out.close()
-        # a commit appears whole or not at all, and never over another one
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        files = hadoop.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration())
-        options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-        commit = self._path(f"{self.root}/_commits/{base + 1:010d}.json")
-        files.rename(fs.makeQualified(draft), fs.makeQualified(commit), options)
-        self._seen.clear()
-        return base + 1
+    def advance(self, table: str, loaded: DataFrame, stamp: str) -> None:
+        """Note the greatest ``stamp`` that is loaded of each tenant; a load does so last."""
+        newest = loaded.select("source_system_id", F.col(stamp).alias("newest"))
+        before = self.progress(table)
+        both = newest if before is None else newest.unionByName(before)
+        self.write_bands(PROGRESS, both.groupBy("source_system_id").agg(F.max("newest").alias("newest")), F.lit(table))
+
+    def last_id(self, table: str) -> int:
+        """The greatest id that has been given out for the table."""
+        noted = self._noted(LAST_IDS, table)
+        return (noted.agg(F.max("id")).first()[0] if noted is not None else None) or 0
+
+    def reserve_ids(self, table: str, last: int) -> None:
+        """Note ids up to ``last`` as given out, before rows with them are written."""
+        self.write_bands(LAST_IDS, self.spark.range(last, last + 1, numPartitions=1), F.lit(table))
+
+    def _noted(self, notes: str, table: str) -> DataFrame | None:
+        return self.read(notes, [table])
 
 
 def write_table(
     df: DataFrame,
     table: str,
     destination: str,
-    mode: str = "warehouse",
+    mode: str = "parquet",
     keys: tuple[str, ...] | None = None,
     jdbc_properties: Mapping[str, str] | None = None,
 ) -> None:
     """Persist one warehouse table under its upsert key.
 
-    ``mode="warehouse"``: a commit in the ``Warehouse`` at ``destination``.
     ``mode="parquet"``: a new plain Parquet folder at ``destination``, sorted by key within files.
     ``mode="catalog"``: a catalog table named ``destination``, bucketed and sorted by the key so
     later joins and merges on the key need no shuffle of this side.
@@ -172,9 +104,7 @@ def write_table(
     one ``INSERT ... ON CONFLICT`` statement on the key then merges them inside the database.
     """
     key = tuple(keys or UPSERT_KEYS[table])
-    if mode == "warehouse":
-        Warehouse(df.sparkSession, destination).commit({table: df})
-    elif mode == "parquet":
+    if mode == "parquet":
         # rows clustered by key: file statistics then let key lookups skip files
         df.sortWithinPartitions(*key).write.mode("errorifexists").parquet(destination)
     elif mode == "catalog":

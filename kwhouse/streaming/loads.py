@@ -2,9 +2,8 @@
 
 The landed feed is read as a file stream with its declared schema. Each micro-batch is
 upserted exactly as an incremental batch run would be (latest version per key within the
-batch, never replacing a stored version with an older one), and the warehouse commit makes
-the batch visible atomically. A replayed micro-batch after a restart re-applies the same
-upsert, which changes nothing, so the checkpoint gives effectively-once results.
+batch, never replacing a stored version with an older one). A replayed micro-batch after a restart
+re-applies the same upsert, which changes nothing, so the checkpoint gives effectively-once results.
 """
 
 from __future__ import annotations

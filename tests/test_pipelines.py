@@ -159,4 +159,4 @@ def test_unknown_tenant_fails_before_publishing(spark, base):
     root = tempfile.mkdtemp(prefix="kwhouse-wh-")
     with pytest.raises(Exception, match="unknown source system"):
         P.load_partners(spark, str(folder), root)
-    assert Warehouse(spark, root).version() == 0
+    assert Warehouse(spark, root).read("partners") is None

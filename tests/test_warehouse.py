@@ -1,52 +1,79 @@
-"""The warehouse store: atomic multi-table commits and band-local rewrites."""
+"""The warehouse store: band-local rewrites, progress that is noted last, and nothing left behind."""
 
 from __future__ import annotations
 
-import tempfile
+import uuid
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from kwhouse.plans.pipelines import stage_banded_upsert
-from kwhouse.sources.warehouse import Warehouse
+from kwhouse.plans.pipelines import newly_reported, records_after, resume_points, upsert_bands
+from kwhouse.sources.warehouse import Warehouse, write_table
 
 SCHEMA = "source_id long, source_system_id long, start_date timestamp, note string"
 FAR = (1 << 20) * 5
 
 
-def test_commit_publishes_tables_together(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kwhouse-wh-"))
-    assert wh.read("a") is None and wh.version() == 0
-    a = spark.createDataFrame([(1,)], "x long")
-    b = spark.createDataFrame([(2,)], "y long")
-    staged = wh.stage("a", a)
-    assert wh.read("a") is None
-    wh.commit({"a": staged, "b": b})
-    assert wh.version() == 1 and wh.read("a").first()["x"] == 1 and wh.read("b").first()["y"] == 2
+def data_files(folder: Path) -> set[Path]:
+    return {p for p in folder.rglob("*.parquet") if p.is_file()}
 
 
-def test_banded_upsert_rewrites_only_touched_bands(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kwhouse-wh-"))
+def test_upsert_rewrites_only_the_bands_it_touches(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    assert wh.read("socket_downtime") is None
     first = spark.createDataFrame([(1, 1, None, "a"), (FAR, 1, None, "b"), (FAR + 1, 1, None, "c")], SCHEMA)
-    wh.commit({"socket_downtime": stage_banded_upsert(spark, wh, "socket_downtime", first, id_order=["source_system_id", "source_id"])})
-    before = wh.entry("socket_downtime")
-    assert before["max_id"] == 3 and len(before["bands"]) == 2
-    second = spark.createDataFrame([(1, 1, None, "a2"), (2, 1, None, "d")], SCHEMA)
-    wh.commit({"socket_downtime": stage_banded_upsert(spark, wh, "socket_downtime", second, id_order=["source_system_id", "source_id"])})
-    after = wh.entry("socket_downtime")
-    far_band = "1-5"
-    assert after["bands"][far_band] == before["bands"][far_band]
-    assert after["bands"]["1-0"] != before["bands"]["1-0"]
+    upsert_bands(wh, "socket_downtime", first)
+    table = tmp_path / "socket_downtime"
+    far = data_files(table / "band=1-5")
+    near = data_files(table / "band=1-0")
+    upsert_bands(wh, "socket_downtime", spark.createDataFrame([(1, 1, None, "a2"), (2, 1, None, "d")], SCHEMA))
+    assert data_files(table / "band=1-5") == far
+    assert not data_files(table / "band=1-0") & near  # the replaced files are gone
     rows = sorted((r["source_id"], r["id"], r["note"]) for r in wh.read("socket_downtime").collect())
     assert rows == [(1, 1, "a2"), (2, 4, "d"), (FAR, 2, "b"), (FAR + 1, 3, "c")]
 
 
-def test_write_table_parquet_and_catalog(spark):
-    import uuid
+def test_runs_without_rows_change_nothing(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    none = spark.createDataFrame([], SCHEMA)
+    upsert_bands(wh, "socket_downtime", none)
+    assert wh.read("socket_downtime").count() == 0 and "id" in wh.read("socket_downtime").columns
+    upsert_bands(wh, "socket_downtime", spark.createDataFrame([(1, 1, None, "a")], SCHEMA))
+    files = data_files(tmp_path)
+    upsert_bands(wh, "socket_downtime", none)
+    assert data_files(tmp_path) == files
+    assert [(r["id"], r["note"]) for r in wh.read("socket_downtime").collect()] == [(1, "a")]
+
+
+def test_a_repeated_run_completes_one_that_failed(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    batch = spark.createDataFrame([(1, 1, None, "a"), (2, 1, None, "b")], SCHEMA)
+    upsert_bands(wh, "socket_downtime", batch.where("source_id = 2"))
+    wh.reserve_ids("socket_downtime", 7)  # a run that stopped after it had reserved ids
+    upsert_bands(wh, "socket_downtime", batch)
+    upsert_bands(wh, "socket_downtime", batch)
+    rows = sorted((r["source_id"], r["id"]) for r in wh.read("socket_downtime").collect())
+    assert rows == [(1, 8), (2, 1)]
+
+
+def test_progress_keeps_the_latest_time_of_each_tenant(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    assert wh.progress("partners") is None and wh.last_id("partners") == 0
+    stamp = F.col("day").cast("timestamp")
 
-    from kwhouse.sources.warehouse import write_table
+    def loaded(*rows):
+        return spark.createDataFrame(list(rows), "source_system_id long, day string").withColumn("at", stamp)
 
+    wh.advance("partners", loaded((1, "2024-01-05"), (2, None)), "at")
+    wh.advance("partners", loaded((1, "2024-01-03"), (2, "2024-02-01")), "at")
+    wh.advance("users", loaded((1, "2025-01-01")), "at")
+    assert {r[0]: str(r[1])[:10] for r in wh.progress("partners").collect()} == {1: "2024-01-05", 2: "2024-02-01"}
+
+
+def test_write_table_parquet_and_catalog(spark, tmp_path):
     df = spark.createDataFrame([(2, 11, "b"), (1, 11, "a"), (1, 12, "c")], "source_id long, source_system_id long, name string")
-    out = tempfile.mkdtemp(prefix="kwhouse-out-") + "/partners"
+    out = str(tmp_path / "partners")
     write_table(df, "partners", out, mode="parquet")
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(tuple(r) for r in df.collect())
     name = f"partners_{uuid.uuid4().hex[:8]}"
@@ -58,34 +85,7 @@ def test_write_table_parquet_and_catalog(spark):
     spark.sql(f"DROP TABLE {name}")
 
 
-def test_runs_without_rows_change_nothing(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kwhouse-wh-"))
-    order = ["source_system_id", "source_id"]
-    none = spark.createDataFrame([], SCHEMA)
-    wh.commit({"socket_downtime": stage_banded_upsert(spark, wh, "socket_downtime", none, id_order=order)})
-    assert wh.read("socket_downtime").count() == 0 and "id" in wh.read("socket_downtime").columns
-    one = spark.createDataFrame([(1, 1, None, "a")], SCHEMA)
-    wh.commit({"socket_downtime": stage_banded_upsert(spark, wh, "socket_downtime", one, id_order=order)})
-    filled = wh.entry("socket_downtime")
-    assert stage_banded_upsert(spark, wh, "socket_downtime", none, id_order=order) == filled
-    assert [r["note"] for r in wh.read("socket_downtime").collect()] == ["a"]
-
-
-def test_a_half_written_commit_is_never_read(spark):
-    from pathlib import Path
-
-    root = tempfile.mkdtemp(prefix="kwhouse-wh-")
-    wh = Warehouse(spark, root)
-    wh.commit({"a": spark.createDataFrame([(1,)], "x long")})
-    (Path(root) / "_commits" / "left-by-a-crash.tmp").write_text('{"tab')
-    assert wh.version() == 1 and wh.read("a").count() == 1
-
-
 def test_records_of_an_unknown_tenant_fail_the_run(spark):
-    import pytest
-
-    from kwhouse.plans.pipelines import records_after, resume_points
-
     systems = spark.createDataFrame([(1, "A")], "id long, source_name string")
     feed = spark.createDataFrame([(1, "A", "2024-05-01T00:00:00Z"), (2, "B", None)], "id long, source_system string, lastUpdatedAt string")
     resume = resume_points(None, "last_update_date", systems)
@@ -95,25 +95,8 @@ def test_records_of_an_unknown_tenant_fail_the_run(spark):
 
 
 def test_outages_reported_again_are_not_stored_twice(spark):
-    from kwhouse.plans.pipelines import newly_reported
-
     schema = "source_id long, source_system_id long, socket_id long, start_date string, end_date string"
     stored = spark.createDataFrame([(1, 1, 7, "a", None), (2, 1, 7, "a", "b")], schema)
     batch = [(1, 1, 7, "a", None), (5, 1, 7, "a", None), (6, 1, 7, "a", "b"), (7, 1, 7, "a", "c"), (8, 2, 7, "a", "b")]
     kept = newly_reported(spark.createDataFrame(batch, schema), stored).collect()
     assert sorted(r["source_id"] for r in kept) == [1, 7, 8]
-
-
-def test_a_commit_does_not_undo_another_job(spark, tmp_path):
-    mine, other = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
-    mine.commit({"partners": spark.range(1), "users": spark.range(1)})
-    merged = mine.read("partners").union(spark.range(5, 6))
-    other.commit({"users": spark.range(3)})
-    mine.commit({"partners": merged})  # another table: both stay
-    assert (mine.read("partners").count(), mine.read("users").count()) == (2, 3)
-
-    merged = mine.read("partners").union(spark.range(6, 7))
-    other.commit({"partners": spark.range(9)})
-    with pytest.raises(RuntimeError, match="partners"):
-        mine.commit({"partners": merged})
-    assert other.read("partners").count() == 9
