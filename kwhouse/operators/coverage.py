@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def local_date(micros: Column, zone: Column) -> Column:
-    """Calendar date in ``zone`` of an instant given in microseconds since 1970, UTC."""
+def local_wall(micros: Column, zone: Column) -> Column:
+    """Wall-clock time in ``zone`` of an instant given in microseconds since 1970, UTC."""
     seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
     utc = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
-    return F.to_date(F.convert_timezone(F.lit("UTC"), zone, utc))
+    return F.convert_timezone(F.lit("UTC"), zone, utc)
+
+
+def local_date(micros: Column, zone: Column) -> Column:
+    """Calendar date in ``zone`` of an instant given in microseconds since 1970, UTC."""
+    return F.to_date(local_wall(micros, zone))
 
 
 def midnight_micros(date: Column, zone: Column) -> Column:

@@ -14,6 +14,7 @@ from kwhouse.operators.coverage import cut_by_local_day, midnight_micros, newly_
 from kwhouse.operators.intervals import attach_daily_energy, day_energy
 from kwhouse.operators.relational import latest_per_key, tag_source_system
 from kwhouse.plans import builders as B
+from kwhouse.plans.charging import with_zone
 from kwhouse.plans.keymaps import KeyMaps
 from kwhouse.sources.feeds import Feeds
 
@@ -57,12 +58,6 @@ def session_energy_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- availability and use of sockets
 
 
-def _with_zone(df: DataFrame, systems: DataFrame) -> DataFrame:
-    """Adds the tenant's time zone; the tenants are a fixed table."""
-    zones = systems.select(F.col("id").alias("source_system_id"), "time_zone")
-    return df.join(F.broadcast(zones), "source_system_id")
-
-
 def outage_spans(raw: DataFrame, systems: DataFrame, socket_ids: DataFrame) -> DataFrame:
     """From when to when each known socket was out of service; an open outage lasts until the feed's last fetch."""
     last_fetch = raw.agg(F.max("fetched_at")).scalar()
@@ -76,7 +71,7 @@ def outage_spans(raw: DataFrame, systems: DataFrame, socket_ids: DataFrame) -> D
 def availability_by_day(outages: DataFrame, systems: DataFrame) -> DataFrame:
     """Minutes out of service and minutes left per socket and local day; overlapping outages count once."""
     keys = ["socket_source_id", "source_system_id", "id_day"]
-    parts = cut_by_local_day(_with_zone(outages, systems), "start_date", "end_date", "time_zone")
+    parts = cut_by_local_day(with_zone(outages, systems), "start_date", "end_date", "time_zone")
     covered = parts.withColumn("new_us", newly_covered(keys)).groupBy(*keys, "time_zone").agg(F.sum("new_us").alias("us"))
     zone = F.col("time_zone")
     length = midnight_micros(F.date_add("id_day", 1), zone) - midnight_micros(F.col("id_day"), zone)
@@ -102,7 +97,7 @@ def utilisation_by_month(sessions: DataFrame, outages: DataFrame, systems: DataF
     """
     keys = ["socket_source_id", "source_system_id"]
     spans = sessions.withColumn("outage", F.lit(False)).unionByName(outages.withColumn("outage", F.lit(True)))
-    parts = cut_by_local_day(_with_zone(spans, systems), "start_date", "end_date", "time_zone")
+    parts = cut_by_local_day(with_zone(spans, systems), "start_date", "end_date", "time_zone")
     month, zone = F.trunc("id_day", "month"), F.col("time_zone")
     covered = (
         parts.withColumn("any_us", newly_covered([*keys, "id_day"]))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +33,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def tidied(spark: SparkSession) -> Iterator[None]:
+    """Inside, a query's shuffle files go as soon as its result is written."""
+    before = spark.conf.get(TIDY, "false")
+    spark.conf.set(TIDY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(TIDY, before)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, so that later steps don't recompute it."""
+    checkpoint_root(df.sparkSession)
+    with tidied(df.sparkSession):
+        return df.checkpoint()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs assume (UTC clock, AQE, no UI)."""
     return (
