@@ -24,7 +24,7 @@ ENDS = {
 MAX_DEPTH = 200  # deeper elements become siblings; no text is lost
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
@@ -32,21 +32,26 @@ _TOKEN = re.compile(
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
 class Element:
-    """``names``: the words of its class, id and role. ``kids``: elements and decoded texts in page order."""
+    """``names``: the words of its class and role; ``anchor``: those of its id.
 
-    __slots__ = ("kids", "names", "tag")
+    ``kids``: elements and decoded texts in page order.
+    """
 
-    def __init__(self, tag: str, names: tuple[str, ...] = ()) -> None:
-        self.tag, self.names, self.kids = tag, names, []
+    __slots__ = ("anchor", "kids", "names", "tag")
 
+    def __init__(self, tag: str, names: tuple[str, ...] = (), anchor: tuple[str, ...] = ()) -> None:
+        self.tag, self.names, self.anchor, self.kids = tag, names, anchor, []
 
-def _names(attributes: str) -> tuple[str, ...]:
-    found = " ".join(m.strip("\"'") for m in _NAMES.findall(attributes))
-    return tuple(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower()))
+
+def _names(attributes: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    found: tuple[list[str], list[str]] = ([], [])
+    for kind, value in _NAMES.findall(attributes):
+        found[kind.lower() == "id"].append(value.strip("\"'"))
+    return tuple(tuple(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(f)).lower())) for f in found)
 
 
 def parse(html: str) -> Element:
@@ -64,7 +69,7 @@ def parse(html: str) -> Element:
                 _end(stack, {"p"}, BLOCK - {"p"})
             if tag in ENDS:
                 _end(stack, *ENDS[tag])
-            element = Element(tag, _names(attributes) if "=" in attributes else ())
+            element = Element(tag, *_names(attributes)) if "=" in attributes else Element(tag)
             stack[-1].kids.append(element)
             if tag not in VOID and not attributes.endswith("/") and len(stack) < MAX_DEPTH:
                 stack.append(element)

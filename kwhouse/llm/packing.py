@@ -1,16 +1,19 @@
 """Harmonic packing of tokenized documents into training sequences without padding.
 
-A document is cut into whole sequences, and its rest into pieces of 1/2, 1/4, 1/8 ... of the capacity:
-each class of pieces fills its own sequences, a fixed number of pieces to each, so a piece's place
-follows from a count alone and every task packs its rows by itself. What is left open when a task ends
-is closed as shorter sequences, whose lengths are powers of two and so need no padding either.
+A document is cut into whole sequences and a rest. Rests between 1/3 and 1/2 of the capacity, say, are a class:
+two of them go into a sequence, and so for each class a fixed number, so that every task packs its rows by
+itself. The gap that they leave is filled with short rests, and then with the beginning of the next document. What is
+left open when a task ends is strung together; its last tokens make sequences whose lengths are powers of
+two and so need no padding either.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ CAPACITY = 1024
 END = 0
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 FLUSH_ROWS = 5_000
+CLASSES = 16  # shorter rests fill gaps
+BLANKS = 100_000  # white space in a row that tiktoken can't split
 
 _encoders: dict[str, object] = {}
 
@@ -41,7 +46,8 @@ def load_encoder(path: str):
     """A function from text to token ids, equal to ``tokenizers.Tokenizer`` without added special tokens.
 
     For byte-level BPE files whose merges come in id order, tiktoken gives the same ids several times
-    faster; other files, and texts that hold a special token's name, go through tokenizers.
+    faster; other files, and texts that hold a special token's name or very long runs of white space, go
+    through tokenizers.
     """
     if path in _encoders:
         return _encoders[path]
@@ -60,43 +66,97 @@ def load_encoder(path: str):
     if model.get("type") == "BPE" and plain and not spec.get("normalizer") and ids == sorted(set(ids)):
         byte_of = _byte_of()
         ranks = {bytes(byte_of[c] for c in t): i for t, i in model["vocab"].items() if t not in special}
+        blank = re.compile(rf"\s{{{BLANKS}}}")
         fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         careful = encode
         encode = lambda text: (
-            careful(text) if any(s in text for s in special) else np.array(fast.encode_ordinary(text), dtype="<u4")
+            careful(text) if any(s in text for s in special) or blank.search(text) else np.array(fast.encode_ordinary(text), dtype="<u4")
         )
     _encoders[path] = encode
     return encode
 
 
+class Piece(NamedTuple):
+    doc: int | None
+    start: int
+    ids: np.ndarray
+    total: int
+
+    def split(self, at: int) -> tuple[Piece, Piece]:
+        return self._replace(ids=self.ids[:at]), self._replace(start=self.start + at, ids=self.ids[at:])
+
+
 class _Packer:
-    """Places pieces: ``open[size]`` holds the rows of the class's unfinished sequence."""
+    """Places documents: ``open[n]`` holds the rests that share a sequence with n - 1 others of their class."""
 
     def __init__(self, capacity: int, first_id: int) -> None:
         self.capacity, self.next_id, self.done = capacity, first_id, []
-        self.open: dict[int, list[tuple]] = {capacity >> k: [] for k in range(capacity.bit_length())}
-
-    def close(self, rows: list[tuple], size: int) -> None:
-        self.done += [(*row, self.next_id, i * size) for i, row in enumerate(rows)]
+        self.open: dict[int, list[Piece]] = {n: [] for n in range(1, CLASSES)}
+        self.short: list[Piece] = []
+        self.short_size = 0
+        self.waiting: list[Piece] = []  # a sequence whose gap the next document fills
+        self.gap = 0
+
+    def close(self, pieces: list[Piece]) -> None:
+        offset = 0
+        for p in pieces:
+            self.done.append((p.doc, p.start, len(p.ids), p.ids.tobytes(), p.total, self.next_id, offset))
+            offset += len(p.ids)
         self.next_id += 1
 
-    def add(self, doc, ids: np.ndarray) -> None:
-        start, total = 0, len(ids)
-        while start < total:
-            size = min(self.capacity, 1 << (total - start).bit_length() - 1)
-            rows = self.open[size]
-            rows.append((doc, start, size, ids[start : start + size].tobytes(), total))
-            if len(rows) * size == self.capacity:
-                self.close(rows, size)
-                self.open[size] = []
-            start += size
+    def fill(self, pieces: list[Piece]) -> None:
+        """Closes a sequence if short rests fill it, else leaves it waiting for the next document."""
+        self.gap = self.capacity - sum(len(p.ids) for p in pieces)
+        while self.short and len(self.short[-1].ids) <= self.gap:
+            pieces.append(self.short.pop())
+            self.gap -= len(pieces[-1].ids)
+            self.short_size -= len(pieces[-1].ids)
+        self.waiting = pieces
+        if not self.gap:
+            self.close(pieces)
+            self.waiting = []
+
+    def add(self, doc: int | None, ids: np.ndarray) -> None:
+        rest = Piece(doc, 0, ids, len(ids))
+        if self.waiting:
+            piece, rest = rest.split(self.gap)
+            self.waiting.append(piece)
+            self.gap -= len(piece.ids)
+            if not self.gap:
+                self.close(self.waiting)
+                self.waiting = []
+        while len(rest.ids) >= self.capacity:
+            piece, rest = rest.split(self.capacity)
+            self.close([piece])
+        if not len(rest.ids):
+            return
+        number = self.capacity // len(rest.ids)
+        if number < CLASSES:
+            self.open[number].append(rest)
+            if len(self.open[number]) == number:
+                pieces, self.open[number] = self.open[number], []
+                self.fill(pieces)
+        else:
+            self.short.append(rest)
+            self.short_size += len(rest.ids)
+            if self.short_size >= self.capacity:
+                self.fill([])
 
     def finish(self) -> None:
-        for size, rows in self.open.items():
-            while rows:
-                n = 1 << len(rows).bit_length() - 1
-                self.close(rows[:n], size)
-                rows = rows[n:]
+        left = [*self.waiting, *(p for pieces in self.open.values() for p in pieces), *self.short]
+        size = sum(len(p.ids) for p in left)
+        left.reverse()
+        while size:
+            length = room = min(self.capacity, 1 << size.bit_length() - 1)
+            pieces = []
+            while room:
+                piece, rest = left.pop().split(room)
+                pieces.append(piece)
+                room -= len(piece.ids)
+                if len(rest.ids):
+                    left.append(rest)
+            self.close(pieces)
+            size -= length
 
 
 def pack_documents(

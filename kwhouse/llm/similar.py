@@ -23,7 +23,7 @@ from math import exp, factorial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kwhouse.llm.common import materialized, read_table, stored
@@ -188,20 +188,31 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     n-gram; a text without words, or null, has none and stays alone. Rows with a repeated or null id are
     documents of their own.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _least_row() -> tuple[Column, Column]:
+    """Smallest id of a group, null only if all are, and the text of a row that has it."""
+    copy = F.coalesce(F.min_by("copy", "doc_id"), F.min("copy"))
+    return F.min("doc_id").alias("doc_id"), copy.alias("copy")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``similar_groups`` with a hash of each row's text, ``copy``, and a number for its group, null without words."""
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("copy"), "text")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(t.as_py(), width) for t in batch.column(1)]
+            sets = [ngram_set(t.as_py(), width) for t in batch.column(2)]
             nodes = [_set_id(s) for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            columns = [batch.column(0), pa.array(nodes, pa.int64()), sizes, *_first_keys(sets, nodes, percent)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "n_shingles", "keys", "met"])
+            columns = [batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), sizes, *_first_keys(sets, nodes, percent)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "copy", "node", "n_shingles", "keys", "met"])
 
-    kept = "doc_id long, node long, n_shingles long, keys array<long>, met array<long>"
+    kept = "doc_id long, copy long, node long, n_shingles long, keys array<long>, met array<long>"
     sketches = stored(docs.mapInArrow(sketch, kept), "sets")
     sets = sketches.where("node is not null").groupBy("node")
-    sets = materialized(sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+    sets = materialized(sets.agg(*_least_row(), F.first("n_shingles").alias("n_shingles")))
 
     parts = sketches.select("node", F.explode("keys").alias("key"))
     met = parts.select("node", F.min("node").over(Window.partitionBy("key")).alias("other"))
@@ -209,37 +220,40 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     met = materialized(met.where(F.col("node") != F.col("other")).distinct())
     gathered = materialized(components(met))
 
-    members = sets.select("node", "doc_id", "n_shingles").join(gathered, "node")
+    members = sets.join(gathered, "node")
     volume = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
     members = members.join(volume, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     members = members.withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.select(
         F.col("doc_id").alias("member"),
+        F.col("copy").alias("member_copy"),
         F.col("root").alias("group"),
         F.least("own", "against").alias("one"),
         F.greatest("own", "against").alias("two"),
     )
-    texts = docs.join(members, docs["doc_id"].eqNullSafe(members["member"])).select("text", "group", "one", "two")
+    same = docs["doc_id"].eqNullSafe(members["member"]) & (docs["copy"] == members["member_copy"])
+    texts = docs.join(members, same).select("text", "group", "one", "two")
     roots = components(materialized(_links(texts, width, percent)))
 
     named = sets.select("node", F.col("doc_id").alias("least")).join(roots, "node", "left")
     named = materialized(named.select("node", "least", F.coalesce("root", "node").alias("root")))
     smallest = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = materialized(named.join(smallest, "root").select("node", "component_id"))
-    out = sketches.select("doc_id", "node", "n_shingles").join(named, "node", "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = materialized(named.join(smallest, "root").select("node", "root", "component_id"))
+    out = sketches.select("doc_id", "copy", "node", "n_shingles").join(named, "node", "left")
+    return out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def one_of_each_group(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group, all columns kept.
+    """One row of each group, that with the smallest id, all columns of ``docs`` kept.
 
-    Rows that repeat both id and text count once. Rows with a null id stay.
+    Documents without words stay. Rows that repeat both id and text count once. Null ids come last.
     """
-    groups = similar_groups(docs, width, percent)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.withColumn("_text", F.xxhash64("text"))
-    first = rows.join(kept, rows["doc_id"] == kept["_kept"], "left_semi").dropDuplicates(["doc_id", "_text"])
-    return first.unionByName(rows.where(F.col("doc_id").isNull())).drop("_text")
+    groups = _grouped(docs, width, percent)
+    chosen = groups.where("root is not null").groupBy("root").agg(*_least_row()).drop("root")
+    chosen = chosen.unionByName(groups.where("root is null").select("doc_id", "copy")).toDF("_kept", "_kept_copy")
+    rows = docs.withColumn("_copy", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(chosen["_kept"]) & (rows["_copy"] == chosen["_kept_copy"])
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_copy"]).drop("_copy")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,8 @@ ASIDE_NAMES = frozenset(
 )
 #: Those that hold other articles or readers' texts, which may be longer than the article.
 OTHERS = frozenset("comment comments disqus recommended related replies respond".split())
+#: Words that go with those in the id of such a part.
+PARTS = frozenset("area box form list section thread wrapper".split())
 OTHER_TAGS = frozenset("nav aside footer dialog".split())
 #: Page headers; one inside an article holds the article's title.
 HEADER = "header"
@@ -49,14 +51,25 @@ STRAY = 0.01  # weight of short texts outside of paragraphs, lists and tables wh
 LONG = 80  # characters of a text that is prose in any element
 
 
+def names_of(element: Element, in_article: bool) -> tuple[str, ...]:
+    """The words that tell what an element is for.
+
+    An id often is the anchor of a heading or of a section of the article, so there it only counts if it
+    says nothing but that readers' texts or other articles follow.
+    """
+    telling = not in_article or (element.anchor and (OTHERS | PARTS).issuperset(element.anchor))
+    return element.names + element.anchor if telling and element.tag not in PROSE else element.names
+
+
 def is_aside(element: Element, in_article: bool, in_code: bool = False) -> bool:
     """Whether tag or names say so; in code, the names of text-level elements are those of a highlighter."""
     if element.tag in ("html", "body", "main", "article"):
         return False
     if in_code and element.tag not in BLOCK:
         return element.tag in ASIDE_TAGS
-    head = element.tag == HEADER or HEADER in element.names
-    return element.tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(element.names) or (head and not in_article)
+    names = names_of(element, in_article)
+    head = element.tag == HEADER or HEADER in names
+    return element.tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names) or (head and not in_article)
 
 
 class Region:
@@ -66,7 +79,7 @@ class Region:
 
     def __init__(self, element: Element, outer: Region | None = None) -> None:
         self.element, self.outer, self.titled = element, outer, False
-        self.other = element.tag in OTHER_TAGS or not OTHERS.isdisjoint(element.names)
+        self.other = element.tag in OTHER_TAGS or not OTHERS.isdisjoint(element.names + element.anchor)
         self.prose: dict[int, float] = {}  # weight of each text outside of links, by hash
 
     def chain(self) -> list[Region]:
@@ -92,7 +105,7 @@ def survey(root: Element) -> tuple[list[Region], set[int]]:
                 regions.append(inner)
             if kid.tag == "main":
                 mains.append(region)
-            elif kid.tag == "article" and article is None and OTHERS.isdisjoint(kid.names):
+            elif kid.tag == "article" and article is None and OTHERS.isdisjoint(kid.names + kid.anchor):
                 around = [region, False]
                 articles.append(around)
             elif kid.tag == "h1":
@@ -128,6 +141,10 @@ def add_largest(regions: list[Region], shown: set[int], fixed: set[int]) -> None
         shown.update(id(r.element) for r in best)
 
 
+def label_of(element: Element) -> tuple:
+    return element.tag, element.names, element.anchor
+
+
 class Slot:
     """Elements with the same label below one parent: on one page, or on all pages aligned so far."""
 
@@ -135,7 +152,7 @@ class Slot:
 
     def __init__(self, elements: list[Element], shown: Set[int] = frozenset(), in_article: bool = False) -> None:
         first = elements[0]
-        self.label, self.elements = (first.tag, first.names), elements
+        self.label, self.elements = label_of(first), elements
         self.aside = int(is_aside(first, in_article))  # summed over pages; those that hold the article count against it
         if self.aside and any(id(e) in shown for e in elements):
             self.aside = -1
@@ -148,7 +165,7 @@ class Slot:
             if isinstance(kid, str):
                 texts.append(kid)
             elif kid.tag in BLOCK:
-                below.setdefault((kid.tag, kid.names), []).append(kid)
+                below.setdefault(label_of(kid), []).append(kid)
             else:  # text-level elements belong to the text around them
                 waiting.extend(reversed(kid.kids))
         text = " ".join("".join(texts).split())
@@ -170,11 +187,12 @@ def match(one: Slot, two: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
     """Simple tree matching: the most pairs of slots that agree in label, parents and order."""
     if one.label != two.label:
         return 0, []
-    width = len(two.kids) + 1
-    best: list[tuple[int, list]] = [(0, [])] * width
-    for a in one.kids:
+    shared = {k.label for k in one.kids}.intersection(k.label for k in two.kids)  # others can't be in a pair
+    left, right = ([k for k in slot.kids if k.label in shared] for slot in (one, two))
+    best: list[tuple[int, list]] = [(0, [])] * (len(right) + 1)
+    for a in left:
         row = [(0, [])]
-        for j, b in enumerate(two.kids):
+        for j, b in enumerate(right):
             choice = max(row[j], best[j + 1], key=lambda x: x[0])
             if a.label == b.label:
                 n, pairs = match(a, b)

@@ -39,10 +39,25 @@ def test_pieces_rebuild_documents_without_padding(spark, capacity):
     assert b"".join(r["ids"] for r in long) == np.array([w[1:] for w in want if w[0] == 6][-1], "<u4").tobytes()
 
 
+def test_documents_are_cut_little(spark):
+    # made-up lengths: many short texts, empty ones, and some longer than a sequence
+    texts = ["", "a b"] * 400 + [f"w{i} " * (i * 37 % 900) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    pieces = packing.pack_documents(docs).select("doc_id", "length", "doc_tokens", "sequence_id").collect()
+    parts, ends = defaultdict(int), defaultdict(set)
+    for r in pieces:
+        parts[r["doc_id"]] += 1
+        ends[r["sequence_id"]].add(r["doc_tokens"])
+    whole = {r["doc_id"]: r["doc_tokens"] // 1024 for r in pieces}
+    assert sum(n > whole[d] + 2 for d, n in parts.items()) <= 2 * 10  # where a task ends: ten short sequences at most
+    assert {1} not in ends.values()  # no sequence of end tokens alone
+
+
 def test_encoder_equals_tokenizers():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, encode = Tokenizer.from_file(path), packing.load_encoder(path)
-    for text in ["", " ", "  two", "\r\n\t x", "l'été don't", "你好 123abc", "<|endoftext|>", "a" * 3000, "\u0000​́"]:
+    blanks = [" " * 2_000_000 + "x", "a" + "\n" * 1_000_000]
+    for text in [*blanks, "", " ", "  two", "\r\n\t x", "l'été don't", "你好 123abc", "<|endoftext|>", "a" * 3000, "\u0000​́"]:
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

@@ -97,3 +97,15 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "3", "9", "None"]
     assert similar.one_of_each_group(docs.limit(0)).collect() == []
+
+
+def test_repeated_and_missing_ids_are_told_apart_by_text(spark, monkeypatch):
+    text = lambda n: " ".join(f"{n}w{i}" for i in range(100))
+    rows = [(5, text("a")), (7, text("a") + " end"), (7, text("b")), (5, text("c")), (5, text("c") + " end"), (None, text("b") + " end")]
+    rows += [(None, text(i) + end) for i in range(50) for end in ("", " end")]
+    compared, links = [], similar._links
+    monkeypatch.setattr(similar, "_links", lambda texts, *how: compared.append(texts.count()) or links(texts, *how))
+    kept = similar.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.text[0]) for r in kept if r.doc_id) == [(5, "a"), (5, "c"), (7, "b")]
+    assert len(kept) == 3 + 50
+    assert compared == [len(rows)]  # each text once, though most ids are the same

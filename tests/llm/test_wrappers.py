@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import time
+
 from kwhouse.llm.dom import parse
 from kwhouse.llm.wrappers import Slot, extract_main_text, main_texts, match
 
@@ -82,6 +85,52 @@ def test_what_articles_share_stays():
     assert main_texts(dishes) == [f"Dish {i}\nIngredients\nSalt\n{f'Cook {i} ' * 30}".strip() for i in range(5)]
 
 
+def test_anchors_inside_the_article_are_no_asides():
+    body = (
+        "<article><h1>Guide</h1><h2 id='search'>Search</h2><p>Find it.</p><h2 id='notification-settings'>Settings</h2><p>Set it.</p>"
+        "<section id='related-work'><h2>Related work</h2><p>Others did it.</p></section><!--><p>After an empty comment</p><!-- no -->"
+        "<div data-id='menu'>Kept</div><div id='comment-list'><p>Reader: no</p></div><div class='share'>no</div></article>"
+    )
+    want = "Guide\nSearch\nFind it.\nSettings\nSet it.\nRelated work\nOthers did it.\nAfter an empty comment\nKept"
+    assert main_texts([body]) == [want]
+    assert main_texts(["<h2 id=search>Search</h2><p>In no article</p>"]) == ["Search\nIn no article"]
+
+
+def test_long_lists_of_named_items_are_quick():
+    items = lambda i: "".join(f"<li id='cite-{chr(97 + i % 26)}{'x' * (i // 26)}{'y' * j}'>Source {i} {j}</li>" for j in range(600))
+    pages = [f"<article><h1>Title {i}</h1><p>{f'Text {i} ' * 50}</p><ol>{items(i)}</ol></article>" for i in range(32)]
+    start = time.perf_counter()
+    texts = main_texts(pages)
+    assert time.perf_counter() - start < 15  # some seconds; it took minutes when every pair of items was compared
+    assert all(text.count("Source") == 600 for text in texts)
+
+
+def plain_match(one: Slot, two: Slot) -> int:
+    """The most pairs, by trying every way to leave out children."""
+    if one.label != two.label:
+        return 0
+
+    def best(a: list, b: list) -> int:
+        if not a or not b:
+            return 0
+        return max(best(a[1:], b), best(a, b[1:]), best(a[1:], b[1:]) + plain_match(a[0], b[0]))
+
+    return 1 + best(one.kids, two.kids)
+
+
+def test_tree_matching_equals_brute_force():
+    rng = random.Random(3)
+
+    def tree(depth: int) -> str:
+        tags = rng.sample(["div", "p", "h1", "ul", "pre"], rng.randint(0, 4)) if depth else []
+        return "".join(f"<{t} class={rng.choice('ab')}>{tree(depth - 1) if t == 'div' else 'x'}</{t}>" for t in tags)
+
+    for _ in range(300):
+        one, two = (Slot([parse(tree(3))]) for _ in range(2))
+        size, pairs = match(one, two)
+        assert size == len(pairs) == plain_match(one, two)
+
+
 def test_tree_matching_keeps_order():
     one, two = (Slot([parse(h)]) for h in ("<h1>a</h1><p>b</p><ul><li>c</ul>", "<ul><li>x</ul><h1>y</h1><p>z</p>"))
     assert match(one, two)[0] == 3  # the root, h1 and p; the list lies elsewhere
