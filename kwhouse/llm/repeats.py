@@ -34,6 +34,8 @@ TRIGGER = 16  # bytes that the rolling hash sees
 CHUNK = 2_000_000  # bytes parsed at a time
 ENTRIES = 1_000_000  # sent out at a time
 FIRST = -(1 << 63)
+SHARD = 128_000_000  # bytes of text whose phrases one task compares
+SECOND = mixed(np.arange(1, 257, dtype=np.uint64))  # what each byte counts as in the second hash of a string
 
 #: A string or phrase: its key, a second hash, of its whole content, hashes of what lies before and after the trigger, its
 #: document, and where it lies there.
@@ -56,8 +58,16 @@ def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def parse(texts: list[bytes], docs: np.ndarray, marks: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """The phrases of several texts, whose ids and marks are given."""
+def parts_of(text: bytes, length: int) -> Iterator[tuple[int, bytes]]:
+    """A long text in parts that share no string of ``length`` bytes, with where each begins."""
+    for begin in range(0, max(len(text) - length + 1, 1), CHUNK):
+        yield begin, text[begin : begin + CHUNK + length - 1]
+
+
+def parse(
+    texts: list[bytes], docs: np.ndarray, marks: np.ndarray, length: int = LENGTH, begins: np.ndarray | None = None
+) -> np.ndarray:
+    """The phrases of several texts, whose ids and marks are given, and where they begin if they are parts."""
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
@@ -76,6 +86,8 @@ def parse(texts: list[bytes], docs: np.ndarray, marks: np.ndarray, length: int =
     out["count"] = np.diff(np.append(first, len(places)))
     out["key"], out["start"] = rolling[trigger], start - (ends - sizes)[owner]
     out["doc"], out["text"] = docs[owner], marks[owner]
+    if begins is not None:
+        out["start"] += begins[owner]
     # a string holds all of these bytes on one side of its trigger at least
     side, after = (length - TRIGGER) // 2, trigger + TRIGGER
     for name, a, b in (
@@ -131,13 +143,13 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.concatenate(marks)
 
 
-def _exchange(rows: DataFrame, entries_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], settle: Callable) -> DataFrame:
+def _exchange(
+    rows: DataFrame, entries_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], settle: Callable, shards: int
+) -> DataFrame:
     """Entries made from ``rows``, met by key in shards, and what ``settle`` says of each shard's.
 
     What repeats within a task's own entries is settled there, so a frequent key sends few.
     """
-    shards = 4 * shuffle_partitions(rows.sparkSession)
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for entries in entries_of(batches):
@@ -158,7 +170,7 @@ def _exchange(rows: DataFrame, entries_of: Callable[[Iterator[pa.RecordBatch]],
         return pa.table([*columns, pa.array(unsure[keep])], names=["doc", "text_hash", "start", "count", "unsure"])
 
     sent = rows.mapInArrow(send, "shard long, n long, entries binary")
-    return sent.groupBy("shard").applyInArrow(receive, f"{SPANS}, unsure boolean")
+    return sent.repartition(shards, "shard").groupBy("shard").applyInArrow(receive, f"{SPANS}, unsure boolean")
 
 
 def _elsewhere(entries: np.ndarray, *fields: str) -> np.ndarray:
@@ -212,43 +224,61 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         docs = join_side(docs, repeated_ids, "doc", F.xxhash64("text"))
         docs = docs.withColumn("text_hash", F.when(F.col("rows") > 1, F.xxhash64("text")).otherwise(0)).drop("rows")
 
+    def parsed(parts: list[tuple[bytes, int, int]], ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        texts, rows, begins = zip(*parts)
+        rows = np.array(rows)
+        return parse(list(texts), ids[rows], hashes[rows], length, np.array(begins))
+
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             ids, hashes = batch["doc"].to_numpy(), batch["text_hash"].to_numpy()
-            waiting, size, first = [], 0, 0
+            waiting, size = [], 0
             for i, text in enumerate(batch["text"]):
-                waiting.append(text.as_py().encode())
-                size += len(waiting[-1])
-                if size >= CHUNK or i == len(ids) - 1:
-                    yield parse(waiting, ids[first:], hashes[first:], length)
-                    waiting, size, first = [], 0, i + 1
+                for begin, part in parts_of(text.as_py().encode(), length):
+                    waiting.append((part, i, begin))
+                    size += len(part)
+                    if size >= CHUNK:
+                        yield parsed(waiting, ids, hashes)
+                        waiting, size = [], 0
+            if waiting:
+                yield parsed(waiting, ids, hashes)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             ids, hashes = batch["doc"].to_numpy(), batch["text_hash"].to_numpy()
             for i, (text, (starts, counts)) in enumerate(zip(batch["text"], _span_arrays(batch["spans"]))):
-                at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                out = np.zeros(len(at), ENTRY)
-                out["key"] = range_hashes(np.frombuffer(text.as_py().encode(), np.uint8), at, at + length)
-                out["doc"], out["text"], out["start"], out["count"] = ids[i], hashes[i], at, 1
-                yield out
-
-    found = stored(_exchange(docs.select("doc", "text_hash", "text"), phrases, _phrases_to_keep), "phrases")
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                order = np.argsort(starts)
+                starts, counts = starts[order], counts[order]
+                lots = np.cumsum(counts) // ENTRIES
+                for lot in np.unique(lots):
+                    first, n = starts[lots == lot], counts[lots == lot]
+                    at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    here = data[at[0] : at[-1] + length]
+                    out = np.zeros(len(at), ENTRY)
+                    out["key"] = range_hashes(here, at - at[0], at - at[0] + length)
+                    out["content"] = range_hashes(SECOND[here], at - at[0], at - at[0] + length)
+                    out["doc"], out["text"], out["start"], out["count"] = ids[i], hashes[i], at, 1
+                    yield out
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(4 * shuffle_partitions(docs.sparkSession), size // SHARD)
+    found = stored(_exchange(docs.select("doc", "text_hash", "text"), phrases, _phrases_to_keep, shards), "phrases")
     asked = _with_spans(docs, found.where("unsure"), "inner").select("doc", "text_hash", "text", "spans")
-    single = stored(_exchange(asked, strings, lambda entries, repeated: (repeated, ~repeated)), "strings")
+    single = stored(_exchange(asked, strings, lambda entries, repeated: (repeated, ~repeated), shards), "strings")
     spans = found.where("not unsure").unionByName(single).drop("unsure")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, (starts, counts) in zip(batch["text"], _span_arrays(batch["spans"])):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int64)
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + counts + length - 1, -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
+                data = text.as_py().encode()
+                order = np.argsort(starts)
+                reached = np.maximum.accumulate((starts + counts + length - 1)[order])
+                heads = np.flatnonzero(starts[order] > np.concatenate([[-1], reached[:-1]])[: len(starts)])  # of removed runs
+                begins, ends = starts[order][heads], reached[np.append(heads[1:], len(starts)) - 1] if len(heads) else heads
+                kept = b"".join(data[a:b] for a, b in zip([0, *ends], [*begins, len(data)]))
+                out.append((len(data), len(data) - len(kept), len(heads), kept))
             columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             if out:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])

@@ -47,6 +47,15 @@ def test_equals_brute_force(spark, monkeypatch, length, chunk):
     assert got == brute(rows, length)
 
 
+def test_parts_of_a_long_text_share_no_string(monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK", 7)
+    for n in range(40):
+        text = bytes(range(n))
+        parts = list(repeats.parts_of(text, 5))
+        strings = [(begin + i, part[i : i + 5]) for begin, part in parts for i in range(len(part) - 4)]
+        assert strings == [(i, text[i : i + 5]) for i in range(n - 4)]
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
