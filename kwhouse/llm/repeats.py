@@ -34,7 +34,7 @@ TRIGGER = 16  # bytes that the rolling hash sees
 CHUNK = 2_000_000  # bytes parsed at a time
 ENTRIES = 1_000_000  # sent out at a time
 FIRST = -(1 << 63)
-SHARD = 128_000_000  # bytes of text whose phrases one task compares
+SHARD = 64_000_000  # bytes of text whose phrases one task compares
 SECOND = mixed(np.arange(1, 257, dtype=np.uint64))  # what each byte counts as in the second hash of a string
 
 #: A string or phrase: its key, a second hash, of its whole content, hashes of what lies before and after the trigger, its
@@ -262,7 +262,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     yield out
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(4 * shuffle_partitions(docs.sparkSession), size // SHARD)
+    shards = max(shuffle_partitions(docs.sparkSession), size // SHARD)
     found = stored(_exchange(docs.select("doc", "text_hash", "text"), phrases, _phrases_to_keep, shards), "phrases")
     asked = _with_spans(docs, found.where("unsure"), "inner").select("doc", "text_hash", "text", "spans")
     single = stored(_exchange(asked, strings, lambda entries, repeated: (repeated, ~repeated), shards), "strings")
