@@ -2,44 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwhouse.runtime import checkpoint_root, scratch_path
+from kwhouse.runtime import materialized, scratch_path, tidied
+
+__all__ = ["join_side", "materialized", "read_table", "shuffle_partitions", "stored"]
 
 BROADCAST_ROWS = 100_000  # rows of a few numbers each: some MB at most
 SALTS = 64
 
 
-TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def _tidied(spark: SparkSession) -> Iterator[None]:
-    """Inside, a query's shuffle files go as soon as its result is written."""
-    before = spark.conf.get(TIDY, "false")
-    spark.conf.set(TIDY, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(TIDY, before)
-
-
 def read_table(spark: SparkSession, folder: str, name: str, columns: str) -> DataFrame:
     """The named columns (blank-separated) of one Parquet table."""
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns.split())
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, so that later steps don't recompute it."""
-    checkpoint_root(df.sparkSession)
-    with _tidied(df.sparkSession):
-        return df.checkpoint()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -63,6 +41,6 @@ def join_side(df: DataFrame, side: DataFrame, key: str, spread: Column) -> DataF
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a Parquet table of its own in the shared checkpoint folder, and read back."""
     path = scratch_path(df.sparkSession, name)
-    with _tidied(df.sparkSession):
+    with tidied(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,7 +17,6 @@ which are equal, so phrases and suffixes are sorted by hash, in as many shards a
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
