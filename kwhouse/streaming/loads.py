@@ -80,7 +80,7 @@ def stream_authorization_loads(
     return Warehouse(spark, warehouse_root).read("authorizations_history")
 
 
-def _landed(base: str, feed: str) -> str:
+def landed_files(base: str, feed: str) -> str:
     """Stream source for a landed feed: the file itself, written as an exact glob."""
     return f"{base.rstrip('/')}/{feed}[.]parquet"
 
@@ -95,7 +95,7 @@ def sessions_after_stream(spark: SparkSession, base: str) -> DataFrame:
     for name in ("partners", "users", "inventory", "authorizations"):
         LOADS[name](spark, base, root)
     table = stream_session_loads(
-        spark, _landed(base, "charging_sessions"), base, root, scratch_path(spark, "stream-sessions")
+        spark, landed_files(base, "charging_sessions"), base, root, scratch_path(spark, "stream-sessions")
     )
     return table.drop("id")
 
@@ -109,6 +109,6 @@ def authorizations_after_stream(spark: SparkSession, base: str) -> DataFrame:
     for name in ("partners", "users", "inventory"):
         LOADS[name](spark, base, root)
     table = stream_authorization_loads(
-        spark, _landed(base, "authorizations"), base, root, scratch_path(spark, "stream-authorizations")
+        spark, landed_files(base, "authorizations"), base, root, scratch_path(spark, "stream-authorizations")
     )
     return table.drop("id")
