@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kwhouse.functions import parse_instant
 from kwhouse.operators.merge import new_ids, split_loadable, upsert
-from kwhouse.operators.relational import duplicate_rows, restrict_to_keys, union_batches
+from kwhouse.operators.relational import duplicate_rows, multi_day, restrict_to_keys, union_batches
 from kwhouse.plans import builders as B
 from kwhouse.runtime import checkpoint_root
 from kwhouse.schemas import UPSERT_KEYS
@@ -98,9 +98,21 @@ def next_requests(spark: SparkSession, systems: DataFrame, warehouse_root: str)
     ])
 
 
+def reading_requests(feed_rows: DataFrame, systems: DataFrame) -> DataFrame:
+    """Sessions among newly landed rows whose meter readings are needed, as ``fetch_children`` takes them.
+
+    Only finished sessions over several days are split by their readings.
+    """
+    versions = multi_day(B.session_versions(feed_rows, systems), "start_wall", "stop_wall")
+    return versions.select(F.col("id").alias("parent_id"), "source_system")
+
+
+WHOLE = "all"  # the band of a table that is stored as one
+
+
 def _publish(wh: Warehouse, table: str, batch: DataFrame, **kw) -> DataFrame:
     """Upsert a whole dimension; its rows share one band."""
-    wh.write_bands(table, upsert(wh.read(table), batch, UPSERT_KEYS[table], **kw), F.lit("all"))
+    wh.write_bands(table, upsert(wh.read(table), batch, UPSERT_KEYS[table], **kw), F.lit(WHOLE))
     return wh.read(table)
 
 

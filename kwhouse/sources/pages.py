@@ -198,3 +198,14 @@ def decode_children(children: DataFrame, record: T.StructType, parent_column: st
         "source_system",
         F.col("page_pos").cast("int").alias("page_pos"),
     )
+
+
+def land_children(children: DataFrame, feed: str, base: str, parent_column: str) -> None:
+    """Appends the records of ``fetch_children`` to the feed table below ``base``; each request is one page.
+
+    ``children`` is best stored first: its failed requests, which are left out here, can then be asked again.
+    Landing a response twice does no harm.
+    """
+    rows = decode_children(children, RECORDS[feed], parent_column)
+    landed = rows.withColumns({"fetched_at": F.current_timestamp(), "page_no": F.col(parent_column)})
+    landed.select(*FEEDS[feed].names).write.mode("append").parquet(f"{base.rstrip('/')}/{feed}.parquet")

@@ -57,6 +57,11 @@ class Warehouse:
         writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(BAND).parquet(self.path(table))
 
+    def empty_band(self, table: str, label: str) -> None:
+        """Leave one band of a stored table without rows."""
+        nothing = self.spark.createDataFrame([], self.read(table).schema)
+        nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{BAND}={label}")
+
     def write_whole(self, table: str, rows: DataFrame) -> None:
         """Replace a table by ``rows``, which must not be derived from it."""
         rows.write.mode("overwrite").parquet(self.path(table))

@@ -7,10 +7,10 @@ import json
 
 from pyspark.sql import types as T
 
-from kwhouse.plans.pipelines import next_requests
-from kwhouse.plans.tables import partners_table
-from kwhouse.sources.pages import decode_children, decode_pages, fetch_children, fetch_pages, land_pages, update_requests
-from tests.rows import systems
+from kwhouse.plans.pipelines import next_requests, reading_requests
+from kwhouse.plans.tables import partners_table, session_days_table
+from kwhouse.sources.pages import decode_children, decode_pages, fetch_children, fetch_pages, land_children, land_pages, update_requests
+from tests.rows import codes, feed, systems
 
 RECORD = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 
@@ -105,3 +105,29 @@ def test_next_requests_start_at_the_resume_points(spark, tmp_path):
     assert json.loads(row["params"]) == {"filter[lastUpdatedAfter]": "2024-06-01T12:30:00.000000Z"}
     first = next_requests(spark, tenants, str(tmp_path / "empty")).collect()
     assert len(first) == 6 and all("2022-01-01T00:00:00.000000Z" in r["params"] for r in first)
+
+
+class Meters:
+    """Answers with the meter readings of one session; made up for the test."""
+
+    def __call__(self, feed, tenant, params, cursor):
+        assert (feed, params["parent_id"]) == ("session_readings", 2)
+        return {"data": [{"timestamp": f"2024-03-{day}T23:50:00+00:00", "energy": kwh} for day, kwh in (("01", 4.0), ("02", 9.0))]}
+
+
+def test_fetched_readings_split_the_energy_of_their_session(spark, tmp_path):
+    base, at = str(tmp_path), "2024-03-0{}T{}:00:00+00:00".format
+    sessions = feed(spark, "charging_sessions", [
+        {"id": 1, "startedAt": at(1, 10), "stoppedAt": at(1, 11), "energy": 5000.0, "lastUpdatedAt": at(1, 11)},
+        {"id": 2, "startedAt": at(1, 22), "stoppedAt": at(3, "01"), "energy": 9000.0, "lastUpdatedAt": at(3, "01")},
+        {"id": 3, "startedAt": at(1, 22), "lastUpdatedAt": at(1, 22)},
+    ])
+    tenants = systems(spark)
+    tenants.write.parquet(f"{base}/source_systems.parquet")
+    codes(spark, []).write.parquet(f"{base}/status_codes.parquet")
+    sessions.write.parquet(f"{base}/charging_sessions.parquet")
+    readings = fetch_children(reading_requests(sessions, tenants), "session_readings", Meters())
+    land_children(readings, "session_readings", base, "id")
+    days = session_days_table(spark, base).collect()
+    energy = {r["sub_session_id"]: r["total_energy_kwh"] for r in days}
+    assert energy == {"1_01": 5.0, "2_01": 4.0, "2_02": 5.0, "2_03": 0.0, "3_01": None}
