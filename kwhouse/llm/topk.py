@@ -19,7 +19,8 @@ from kwhouse.llm.common import read_table
 K = 5
 BLOCK_ROWS = 256
 CHUNK_ROWS = 65_536
-QUERY_ROWS = 4_096  # broadcast at a time
+QUERY_ROWS = 4_096  # broadcast at most
+FOUND = "query_id long, vec_id long, score long"
 EXACT = float(1 << 53)
 
 
@@ -69,47 +70,70 @@ def _search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: n
         yield np.full(len(best), own), best_ids, best.astype(np.int64)
 
 
+def _best_of(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """Each query's best rows, as ``FOUND``; neither table is empty."""
+    vectors = [t["vector"].combine_chunks() for t in (rows, queries)]
+    width = max(int(np.max(v.value_lengths().to_numpy(), initial=0)) for v in vectors)
+    matrices = [_matrix(v, width) for v in vectors]
+    parts = _search(rows["vec_id"].to_numpy(), matrices[0], queries["vec_id"].to_numpy(), matrices[1], k)
+    return pa.table([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["query_id", "vec_id", "score"])
+
+
+def _against_few(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Up to ``QUERY_ROWS`` queries go to where the candidates lie."""
+    shared = candidates.sparkSession.sparkContext.broadcast(queries.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) >= CHUNK_ROWS:
+                yield from _best_of(pa.Table.from_batches(waiting), shared.value, k).to_batches()
+                waiting.clear()
+        if sum(b.num_rows for b in waiting):
+            yield from _best_of(pa.Table.from_batches(waiting), shared.value, k).to_batches()
+
+    return candidates.mapInArrow(search, FOUND)
+
+
+def _against_many(candidates: DataFrame, queries: DataFrame, n_queries: int, k: int) -> DataFrame:
+    """Candidates and queries are dealt into lots of about ``CHUNK_ROWS``, and each pair of lots meets in one group.
+
+    More than ``k`` copies of a row can't be in a result, so no lot outgrows the others.
+    """
+    copy = F.row_number().over(Window.partitionBy("vec_id", "vector").orderBy("vec_id"))
+    candidates = candidates.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
+    lots = {"row_lot": candidates.count() // CHUNK_ROWS + 1, "query_lot": n_queries // CHUNK_ROWS + 1}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lot = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(lots[own])).alias(own)
+        every = F.sequence(F.lit(0).cast("long"), F.lit(lots[other] - 1).cast("long"))
+        return rows.select("*", lot, F.explode(every).alias(other))
+
+    def meet(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        if not rows.num_rows or not asked.num_rows:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
+        return _best_of(rows, asked, k)
+
+    rows = dealt(candidates, "row_lot", "query_lot").groupBy(*lots)
+    return rows.cogroup(dealt(queries, "query_lot", "row_lot").groupBy(*lots)).applyInArrow(meet, FOUND)
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = K) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query, ties to the smaller id.
 
     Both tables hold ``vec_id`` and ``vector`` (whole numbers; shorter vectors are filled up with 0).
     Rows where either is null take no part. A candidate with the query's own id is skipped. If a query
     id repeats, its smallest vector asks; repeated candidates each count. Products must fit 64 bits.
-    The queries are broadcast ``QUERY_ROWS`` at a time, each lot against all candidates.
+    Up to ``QUERY_ROWS`` queries are broadcast; more are met in lots. Either way there is one plan for all.
     """
-    spark = queries.sparkSession
     candidates = candidates.select("vec_id", "vector").dropna()
     queries = queries.select("vec_id", "vector").dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    lots = -(-queries.count() // QUERY_ROWS)
-    lot = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, lots)))
-    names = ["query_id", "vec_id", "score"]
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
-
-    for i in range(lots):
-        asked = queries.where(lot == i).toArrow()
-        shared = spark.sparkContext.broadcast((asked["vec_id"].to_numpy(), asked["vector"].combine_chunks()))
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            query_ids, vectors = shared.value
-            waiting: list[pa.RecordBatch] = []
-
-            def answer() -> Iterator[pa.RecordBatch]:
-                table = pa.Table.from_batches(waiting).combine_chunks()
-                rows = table["vector"].combine_chunks()
-                width = max(int(np.max(v.value_lengths().to_numpy(), initial=0)) for v in (rows, vectors))
-                parts = _search(table["vec_id"].to_numpy(), _matrix(rows, width), query_ids, _matrix(vectors, width), k)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=names)
-                waiting.clear()
-
-            for batch in batches:
-                waiting.append(batch)
-                if sum(b.num_rows for b in waiting) >= CHUNK_ROWS:
-                    yield from answer()
-            if sum(b.num_rows for b in waiting):
-                yield from answer()
-
-        found = found.unionByName(candidates.mapInArrow(search, "query_id long, vec_id long, score long"))
-
+    n = queries.count()
+    if not n:
+        found = queries.sparkSession.createDataFrame([], FOUND)
+    else:
+        found = _against_few(candidates, queries, k) if n <= QUERY_ROWS else _against_many(candidates, queries, n, k)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -23,13 +23,14 @@ def brute(rows: list, asks, k: int) -> list:
     return out
 
 
-@pytest.mark.parametrize("scale", [1.0, 2.0**19])
-def test_equals_brute_force(spark, monkeypatch, scale):
-    monkeypatch.setattr(topk, "QUERY_ROWS", 20)
+@pytest.mark.parametrize("scale,few", [(1.0, 4096), (1.0, 20), (2.0**19, 20)])
+def test_equals_brute_force(spark, monkeypatch, scale, few):
+    monkeypatch.setattr(topk, "QUERY_ROWS", few)
+    monkeypatch.setattr(topk, "CHUNK_ROWS", 30)
     rng = random.Random(2)
     rows = [(i, [round(rng.gauss(i % 3 - 1, 1), 1) * scale for _ in range(8)]) for i in range(700)]
     rows += [(700, rows[0][1]), (701, rows[0][1]), (750, None), (750, []), (800, [1.0, None]), (850, [math.nan]), (900, [math.inf])]
-    rows += [(950, [1.0]), (950, [0.5]), (None, [1.0] * 8)]
+    rows += [(950, [1.0]), (950, [0.5]), (None, [1.0] * 8)] + [(951, [3.0] * 8)] * 12
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
     df = df.select("vec_id", topk.whole_vector(F.col("embedding")).alias("vector"), F.lit(1).alias("rank"))
     out = sorted(map(tuple, topk.top_k(df.where("vec_id % 10 = 0"), df).collect()))
