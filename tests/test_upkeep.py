@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from kwhouse.plans.pipelines import load_authorizations, load_sessions, load_users
-from kwhouse.plans.upkeep import erase_deleted_users, missing_keys
+from kwhouse.plans.upkeep import REFERENCES, erase_deleted_users, key_audit, missing_keys
 from kwhouse.schemas import FEEDS, LOOKUPS
+from kwhouse.sources.feeds import Feeds
 from kwhouse.sources.warehouse import Warehouse
-from tests.rows import feed
+from tests.rows import feed, systems
 
 TABLES = ["users", "user_group", "user_group_user", "authorizations_history", "ev_charger_session", "ev_charger_session_daily"]
 
@@ -80,3 +81,25 @@ def test_a_band_can_be_emptied(spark, tmp_path):
     assert wh.read("links").count() == 0
     wh.write_bands("links", spark.range(2), F.lit("all"))
     assert wh.read("links").count() == 2
+
+
+def test_audit_tells_records_without_a_row_from_unknown_ones(spark, tmp_path):
+    # made up for the test: location 1 is in the warehouse, 2 has landed only, 3 never did
+    base, wh = str(tmp_path / "feeds"), Warehouse(spark, str(tmp_path / "warehouse"))
+    landed = {
+        "charge_points": [{"id": i, "locationId": at, "status": "on"} for i, at in enumerate([1, 2, 3, 0, None, 2])],
+        "locations": [{"id": 1}, {"id": 2}, {"id": 2}],
+    }
+    for name in FEEDS:
+        feed(spark, name, landed.get(name, [])).write.parquet(f"{base}/{name}.parquet")
+    systems(spark).write.parquet(f"{base}/source_systems.parquet")
+    for table, (_, columns) in REFERENCES.items():
+        keys = ", ".join(f"{c} long" for c in columns)
+        rows = [(i, 1, 5 if i == 0 else None, None, 8, None, None) for i in range(6)] if table == "ev_charger" else []
+        stored = spark.createDataFrame(rows, f"source_id long, source_system_id long, {keys}")
+        wh.write_bands(table, stored.withColumn("start_date", F.current_timestamp()), F.lit("all"))
+    out = {r.column_name: tuple(r)[3:] for r in key_audit(Feeds(spark, base), wh).collect()}
+    assert out == {
+        "local": (6, 1, 2, 2, 1), "partner": (6, 0, 6, 0, 0), "status": (6, 6, 0, 0, 0),
+        "status_connectivity": (6, 0, 6, 0, 0), "status_hardware": (6, 0, 6, 0, 0),
+    }
