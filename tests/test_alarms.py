@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from kwhouse.streaming.alarms import stream_stall_alarms
+from kwhouse.streaming.alarms import LOTS, stream_stall_alarms
 from tests.rows import T0, feed
 
 HOUR = dt.timedelta(hours=1)
@@ -43,3 +43,10 @@ def test_same_alarms_in_any_cut(spark, tmp_path):
         found = sorted((r.id, r.stalled_us) for r in alarms.collect())
         hours = [(i, (us - int(T0.timestamp() * 1e6)) / 3.6e9) for i, us in found]
         assert hours == ALARMS, cuts
+
+
+def test_sessions_share_states(spark, tmp_path):
+    source, folder = str(tmp_path / "feed"), str(tmp_path / "out")
+    feed(spark, "charging_sessions", [landed(0, i, 0) for i in range(3 * LOTS)]).write.parquet(source)
+    assert stream_stall_alarms(spark, source, folder, T0 + 24 * HOUR).count() == 3 * LOTS
+    assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() <= LOTS
