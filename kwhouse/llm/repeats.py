@@ -7,8 +7,8 @@ phrase is the text that its strings cover. Repetitive text gives few distinct ph
 1. The dictionary: phrases are sorted by trigger, content and document. All strings of a phrase that an
    earlier document holds as a whole are repeats.
 2. Only phrases that differ but agree in their trigger and the bytes on one side of it, as at the edges of a
-   repeated passage, need a look inside:
-   their suffixes are sorted by their first ``LENGTH`` bytes, and all but the earliest document's are repeats.
+   repeated passage, need a look inside: their bytes are brought together by trigger, their suffixes are sorted
+   by their first ``LENGTH`` bytes, and all but the earliest document's are repeats.
 3. The parse, which says where each phrase lies in its document, turns both into places in the texts.
 
 Full suffix arrays of dictionary and parse would also order strings that differ; removal only needs to know
@@ -34,15 +34,15 @@ CHUNK = 2_000_000  # bytes parsed at a time
 ENTRIES = 1_000_000  # sent out at a time
 FIRST = -(1 << 63)
 SHARD = 64_000_000  # bytes of text whose phrases one task compares
-SECOND = mixed(np.arange(1, 257, dtype=np.uint64))  # what each byte counts as in the second hash of a string
 
 #: A string or phrase: its key, a second hash, of its whole content, hashes of what lies before and after the trigger, its
-#: document, and where it lies there.
+#: document, where it lies there, and how far behind its start the trigger lies.
 ENTRY = np.dtype(
     [("key", "<u8"), ("content", "<u8"), ("before", "<u2"), ("after", "<u2")]
-    + [("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("count", "<i8")]
+    + [("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("count", "<i8"), ("at", "<i8")]
 )
-PLACES = ("doc", "text", "start", "count")
+PLACES = ("doc", "text", "start", "count", "at")
+HASHES = ("content", "before", "after")
 SPANS = "doc long, text_hash long, start long, count long"
 
 
@@ -84,7 +84,7 @@ def parse(
     out = np.empty(len(first), ENTRY)
     out["count"] = np.diff(np.append(first, len(places)))
     out["key"], out["start"] = rolling[trigger], start - (ends - sizes)[owner]
-    out["doc"], out["text"] = docs[owner], marks[owner]
+    out["doc"], out["text"], out["at"] = docs[owner], marks[owner], trigger - start
     if begins is not None:
         out["start"] += begins[owner]
     # a string holds all of these bytes on one side of its trigger at least
@@ -110,48 +110,63 @@ def _earliest(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries, entries["doc"] > least
 
 
+def _squeezed(entries: np.ndarray) -> bytes:
+    """The places of ``entries``. Equal bytes of all numbers stand together, as the high ones are mostly zero."""
+    columns = [np.diff(entries[f], prepend=0) if f in ("doc", "text") else entries[f] for f in PLACES]
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns]
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
+
+
+def _restored(n: int, places: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(places), np.uint8).reshape(len(PLACES), 8, n)
+    out = np.zeros(n, ENTRY)
+    for name, column in zip(PLACES, planes):
+        values = np.ascontiguousarray(column.T).view("<i8")[:, 0]
+        out[name] = np.cumsum(values) if name in ("doc", "text") else values
+    return out
+
+
 def _packed(entries: np.ndarray, repeated: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row for each shard: entries that need comparing go by key, the others anywhere."""
+    """Two rows at most for each shard: entries that need comparing, by key, and the places of others, dealt anywhere.
+
+    In a shard, half of the key's bits tell triggers apart.
+    """
     shard = np.where(repeated, mixed(entries["start"].view("<u8") + entries["doc"].view("<u8")), entries["key"]) % np.uint64(shards)
-    order = np.lexsort((entries["start"], entries["doc"], shard))
-    entries, repeated, shard = entries[order], repeated[order], shard[order]
-    cuts = np.flatnonzero(np.diff(shard)) + 1
-    pack = zstandard.ZstdCompressor(level=1).compress
-    rows = []
-    for part, known in zip(np.split(entries, cuts), np.split(repeated, cuts)):
-        places = [np.diff(part[f], prepend=0) for f in PLACES]
-        rest = [*places, part["content"], part["before"], part["after"], known]
-        rows.append(part["key"].tobytes() + pack(b"".join(x.tobytes() for x in rest)))
-    sizes = np.diff(np.concatenate([[0], cuts, [len(entries)]]))
-    heads = shard[np.concatenate([[0], cuts])].astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(heads), pa.array(sizes), pa.array(rows, pa.binary())], names=["shard", "n", "entries"])
+    order = np.lexsort((entries["start"], entries["doc"], repeated, shard))
+    entries, repeated, shard = entries[order], repeated[order], shard[order].astype(np.int64)
+    heads = np.flatnonzero(np.diff(2 * shard + repeated, prepend=-1))
+    places, hashes = [], []
+    for part, known in zip(np.split(entries, heads[1:]), repeated[heads]):
+        places.append(_squeezed(part))
+        high = (part["key"] >> np.uint64(32)).astype("<u4")
+        hashes.append(None if known else b"".join(x.tobytes() for x in (high, *(part[f] for f in HASHES))))
+    sizes = np.diff(np.append(heads, len(entries)))
+    columns = [pa.array(shard[heads]), pa.array(sizes), pa.array(places, pa.binary()), pa.array(hashes, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["shard", "n", "places", "hashes"])
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     parts, marks = [], []
-    for n, data in zip(table["n"].to_pylist(), table["entries"].to_pylist()):
-        part, at = np.empty(n, ENTRY), 0
-        part["key"] = np.frombuffer(data, "<u8", n)
-        rest = zstandard.ZstdDecompressor().decompress(data[8 * n :])
-        for name in (*PLACES, "content", "before", "after"):
-            values = np.frombuffer(rest, ENTRY[name], n, at)
-            part[name] = np.cumsum(values) if name in PLACES else values
-            at += values.nbytes
+    for n, places, hashes in zip(*(table[c].to_pylist() for c in ("n", "places", "hashes"))):
+        part, at = _restored(n, places), 4 * n
+        if hashes is not None:
+            part["key"] = np.frombuffer(hashes, "<u4", n)
+            for name in HASHES:
+                part[name] = np.frombuffer(hashes, ENTRY[name], n, at)
+                at += n * ENTRY[name].itemsize
         parts.append(part)
-        marks.append(np.frombuffer(rest, bool, n, at))
+        marks.append(np.full(n, hashes is None))
     return np.concatenate(parts), np.concatenate(marks)
 
 
-def _exchange(
-    rows: DataFrame, entries_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], settle: Callable, shards: int
-) -> DataFrame:
-    """Entries made from ``rows``, met by key in shards, and what ``settle`` says of each shard's.
+def _compared_phrases(rows: DataFrame, phrases_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], shards: int) -> DataFrame:
+    """The phrases of ``rows`` that are repeats or need a look inside, found by trigger in shards.
 
-    What repeats within a task's own entries is settled there, so a frequent key sends few.
+    What repeats within a task's own phrases is settled there, so a frequent trigger sends few.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        for entries in entries_of(batches):
+        for entries in phrases_of(batches):
             waiting.append(entries)
             if sum(map(len, waiting)) >= ENTRIES:
                 yield _packed(*_earliest(np.concatenate(waiting)), shards)
@@ -164,12 +179,100 @@ def _exchange(
         compared, again = _earliest(entries[~repeated])
         entries = np.concatenate([entries[repeated], compared])
         repeated = np.concatenate([np.ones(len(entries) - len(again), bool), again])
-        keep, unsure = settle(entries, repeated)
-        columns = [pa.array(entries[f][keep]) for f in ("doc", "text", "start", "count")]
-        return pa.table([*columns, pa.array(unsure[keep])], names=["doc", "text_hash", "start", "count", "unsure"])
+        keep, unsure = _phrases_to_keep(entries, repeated)
+        entries, unsure = entries[keep], unsure[keep]
+        order = np.lexsort((entries["start"], entries["doc"]))
+        entries, unsure = entries[order], unsure[order]
+        columns = [pa.array(entries[f]) for f in PLACES[:4]]
+        inside = [pa.array(np.where(unsure, entries[f], 0).astype(np.int64)) for f in ("at", "key")]
+        return pa.table([*columns, *inside, pa.array(unsure)], names=["doc", "text_hash", "start", "count", "at", "trigger", "unsure"])
+
+    sent = rows.mapInArrow(send, "shard long, n long, places binary, hashes binary")
+    return sent.repartition(shards, "shard").groupBy("shard").applyInArrow(receive, f"{SPANS}, at long, trigger long, unsure boolean")
+
 
-    sent = rows.mapInArrow(send, "shard long, n long, entries binary")
-    return sent.repartition(shards, "shard").groupBy("shard").applyInArrow(receive, f"{SPANS}, unsure boolean")
+def _slices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several slices, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def repeated_strings(phrases: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
+    """For each string of ``phrases``, whose bytes follow each other in ``data``, whether an earlier document has it.
+
+    Equal strings have their trigger at the same place, so those of each place are compared on their own.
+    """
+    counts, words = phrases["count"], np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    firsts, begins = np.cumsum(counts) - counts, np.cumsum(counts + length - 1) - counts - length + 1
+    out = np.zeros(counts.sum(), bool)
+    for place in range(length - TRIGGER + 1):
+        inside = phrases["at"] - place
+        chosen = np.flatnonzero((inside >= 0) & (inside < counts))
+        inside = inside[chosen]
+        strings, begin = np.zeros(len(chosen), ENTRY), begins[chosen] + inside
+        one, two = np.zeros(len(chosen), np.uint64), np.ones(len(chosen), np.uint64)
+        for step in (*range(0, length - 8, 8), length - 8):
+            word = words[begin + step]
+            one, two = mixed(one * np.uint64(GOLDEN) + word), mixed(two * np.uint64(GOLDEN) + word)
+        strings["key"], strings["content"], strings["doc"], strings["start"] = one, two, phrases["doc"][chosen], firsts[chosen] + inside
+        strings, again = _earliest(strings)
+        out[strings["start"][again]] = True
+    return out
+
+
+def _compared_strings(asked: DataFrame, length: int, shards: int) -> DataFrame:
+    """The repeated strings inside the phrases that ``asked`` lists with their texts, as spans.
+
+    The phrases meet by trigger as they are: their bytes take far less room than a hash of each string.
+    """
+    def packed(phrases: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
+        sizes = phrases["count"] + length - 1
+        begins = np.cumsum(sizes) - sizes
+        shard = (mixed(phrases["key"]) % np.uint64(shards)).astype(np.int64)
+        order = np.lexsort((phrases["key"], shard))  # phrases of one trigger are alike, so they compress well together
+        heads = np.flatnonzero(np.diff(shard[order], prepend=-1))
+        rows = []
+        for part in np.split(order, heads[1:]):
+            texts = data[_slices(begins[part], sizes[part])].tobytes()
+            rows.append((shard[part[0]], len(part), _squeezed(phrases[part]), zstandard.ZstdCompressor(level=1).compress(texts)))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+        return pa.RecordBatch.from_arrays(columns, names=["shard", "n", "places", "texts"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            ids, hashes = batch["doc"].to_numpy(), batch["text_hash"].to_numpy()
+            for i, (text, (starts, counts, ats, triggers)) in enumerate(zip(batch["text"], _span_arrays(batch["spans"], 4))):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                lots = np.cumsum(counts + length - 1) // CHUNK
+                for lot in np.unique(lots):
+                    here = lots == lot
+                    phrases = np.zeros(here.sum(), ENTRY)
+                    phrases["doc"], phrases["text"] = ids[i], hashes[i]
+                    phrases["start"], phrases["count"], phrases["at"], phrases["key"] = starts[here], counts[here], ats[here], triggers[here]
+                    waiting.append((phrases, data[_slices(starts[here], counts[here] + length - 1)]))
+                    size += len(waiting[-1][1])
+                    if size >= 8 * CHUNK:
+                        yield packed(*map(np.concatenate, zip(*waiting)))
+                        waiting, size = [], 0
+        if waiting:
+            yield packed(*map(np.concatenate, zip(*waiting)))
+
+    def receive(table: pa.Table) -> pa.Table:
+        phrases = np.concatenate([_restored(n, places) for n, places in zip(table["n"].to_pylist(), table["places"].to_pylist())])
+        texts = b"".join(zstandard.ZstdDecompressor().decompress(t) for t in table["texts"].to_pylist())
+        again = repeated_strings(phrases, np.frombuffer(texts, np.uint8), length)
+        counts = phrases["count"]
+        firsts = np.cumsum(counts) - counts
+        edge = np.zeros(len(again) + 1, bool)
+        edge[firsts] = edge[-1] = True  # a run of repeated strings ends with its phrase
+        heads = np.flatnonzero(again & (edge[:-1] | ~np.roll(again, 1)))
+        tails = np.flatnonzero(again & (edge[1:] | ~np.roll(again, -1)))
+        owner = np.searchsorted(firsts, heads, "right") - 1
+        columns = [phrases["doc"][owner], phrases["text"][owner], phrases["start"][owner] + heads - firsts[owner], tails - heads + 1]
+        return pa.table([pa.array(c) for c in columns], names=["doc", "text_hash", "start", "count"])
+
+    sent = asked.mapInArrow(send, "shard long, n long, places binary, texts binary")
+    return sent.repartition(shards, "shard").groupBy("shard").applyInArrow(receive, SPANS)
 
 
 def _elsewhere(entries: np.ndarray, *fields: str) -> np.ndarray:
@@ -195,17 +298,17 @@ def _phrases_to_keep(entries: np.ndarray, repeated: np.ndarray) -> tuple[np.ndar
     return repeated | unsure, unsure
 
 
-def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str, *more: str) -> DataFrame:
     """``docs`` with the list of their ``spans``, by id and text, so that rows with equal ids keep apart."""
-    lists = spans.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    lists = spans.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "count", *more)).alias("spans"))
     lists = lists.withColumnsRenamed({"doc": "_doc", "text_hash": "_hash"})
     return docs.join(lists, (F.col("doc") == F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), how).drop("_doc", "_hash")
 
 
-def _span_arrays(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _span_arrays(column: pa.Array, fields: int = 2) -> Iterator[list[np.ndarray]]:
     for spans in column:
         values = spans.values
-        yield (np.zeros(0, int), np.zeros(0, int)) if values is None else (values.field(0).to_numpy(), values.field(1).to_numpy())
+        yield [np.zeros(0, int) if values is None else values.field(i).to_numpy() for i in range(fields)]
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -242,30 +345,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             if waiting:
                 yield parsed(waiting, ids, hashes)
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            ids, hashes = batch["doc"].to_numpy(), batch["text_hash"].to_numpy()
-            for i, (text, (starts, counts)) in enumerate(zip(batch["text"], _span_arrays(batch["spans"]))):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                order = np.argsort(starts)
-                starts, counts = starts[order], counts[order]
-                lots = np.cumsum(counts) // ENTRIES
-                for lot in np.unique(lots):
-                    first, n = starts[lots == lot], counts[lots == lot]
-                    at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    here = data[at[0] : at[-1] + length]
-                    out = np.zeros(len(at), ENTRY)
-                    out["key"] = range_hashes(here, at - at[0], at - at[0] + length)
-                    out["content"] = range_hashes(SECOND[here], at - at[0], at - at[0] + length)
-                    out["doc"], out["text"], out["start"], out["count"] = ids[i], hashes[i], at, 1
-                    yield out
-
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(shuffle_partitions(docs.sparkSession), size // SHARD)
-    found = stored(_exchange(docs.select("doc", "text_hash", "text"), phrases, _phrases_to_keep, shards), "phrases")
-    asked = _with_spans(docs, found.where("unsure"), "inner").select("doc", "text_hash", "text", "spans")
-    single = stored(_exchange(asked, strings, lambda entries, repeated: (repeated, ~repeated), shards), "strings")
-    spans = found.where("not unsure").unionByName(single).drop("unsure")
+    found = stored(_compared_phrases(docs.select("doc", "text_hash", "text"), phrases, shards), "phrases")
+    asked = _with_spans(docs, found.where("unsure"), "inner", "at", "trigger").select("doc", "text_hash", "text", "spans")
+    inside = stored(_compared_strings(asked, length, shards), "strings")
+    spans = found.where("not unsure").select(*inside.columns).unionByName(inside)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -68,3 +68,10 @@ def test_different_phrases_of_a_frequent_trigger_are_no_repeats():
     phrases = repeats.parse(texts, np.arange(len(texts)), np.zeros(len(texts), np.int64))
     assert np.unique(phrases["key"], return_counts=True)[1].max() > 290_000
     assert not repeats._earliest(phrases)[1].any()
+
+
+def test_phrases_take_little_room_on_their_way():
+    letters = np.random.default_rng(2).integers(97, 123, (1000, 2000), dtype=np.uint8)  # made up
+    phrases = repeats.parse([row.tobytes() for row in letters], np.arange(1000), np.zeros(1000, np.int64))
+    room = [repeats._packed(phrases, np.full(len(phrases), known), 8).nbytes / len(phrases) for known in (False, True)]
+    assert room[0] < 21 and room[1] < 6
