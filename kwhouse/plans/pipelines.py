@@ -261,7 +261,7 @@ def upsert_sessions(
     had_sessions = wh.read("ev_charger_session") is not None
     checkpoint_root(spark)
     # the session rows, their day rows and the choice of readings all start from here: read the feed once
-    versions = B.session_versions(feed_rows, systems, started_only).checkpoint(eager=True)
+    versions = B.session_versions(feed_rows, systems, started_only).select(*B.SESSION_COLUMNS).checkpoint(eager=True)
     # a small batch needs few keys of the long history
     used = versions.select(F.col("authorizationId").alias("_used"), F.col("source_system_id").alias("_tenant")).distinct()
     authorizations = restrict_to_keys(

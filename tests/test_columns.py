@@ -73,6 +73,12 @@ def test_duration_and_rounding(spark):
     assert [r["m"] for r in micros.select(K.round_minutes("v").alias("m")).collect()] == [0.17, 0.12, 0.14, -0.12]
 
 
+def test_long_wall_clock_spans_are_exact(spark):
+    ends = spark.sql("SELECT timestamp_ntz'0001-01-01 00:00:00' AS a, timestamp_ntz'9999-12-31 23:59:59.999999' AS b")
+    spans = [K.elapsed_wall_micros("a", "b"), K.elapsed_wall_micros("b", "a"), K.round_minutes(K.elapsed_wall_micros("b", "a"))]
+    assert tuple(ends.select(*spans).first()) == (315537897599999999, -315537897599999999, -5258964960.0)
+
+
 def test_blank_to_boolean_and_nan(spark):
     df = spark.createDataFrame([("true",), ("False",), ("",), (None,), ("yes",)], "v string")
     assert [r["b"] for r in df.select(K.blank_to_boolean("v").alias("b")).collect()] == [True, False, None, None, None]

@@ -98,6 +98,13 @@ def test_incremental_overlap_equals_one_run(spark, base):
     assert snapshot(two_runs, ["id"]) == snapshot(one_run, ["id"])
 
 
+def test_a_session_load_keeps_only_the_fields_it_uses(spark, base, monkeypatch):
+    kept, build = [], P.B.build_sessions
+    monkeypatch.setattr(P.B, "build_sessions", lambda versions, *rest: kept.extend(versions.columns) or build(versions, *rest))
+    P.load_sessions(spark, base, tempfile.mkdtemp(prefix="kwhouse-fields-"))
+    assert kept and not {"powerKw", "socPercent", "paymentType", "startedAt", "lastUpdatedAt"} & set(kept)
+
+
 def test_stream_restart_matches_batch(spark, base):
     folder = Path(tempfile.mkdtemp(prefix="kwhouse-stream-"))
     source = _split_copy(base, "authorizations", 4, folder)
